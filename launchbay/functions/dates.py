@@ -18,30 +18,31 @@ DATE_TEXT_PATTERN = (
 )
 
 
-def _group(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, DATE_TEXT_PATTERN, i)
+def _int_at(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def date_text_parts(c: Column) -> dict:
     """Return ``valid``, ``ts``, ``year`` and ``month`` expressions for date text ``c``.
 
     ``ts`` is a TIMESTAMP_NTZ (NULL unless valid); ``year`` and ``month`` are the
-    written year and month as INT (NULL unless valid).
+    written year and month as INT (NULL unless valid).  One regular expression
+    checks the shape; the fields then sit at fixed positions, so they are
+    plain substrings.
     """
     shaped = c.rlike(DATE_TEXT_PATTERN)
-    y = _group(c, 1).try_cast("int")
-    mo = _group(c, 2).try_cast("int")
-    d = _group(c, 3).try_cast("int")
-    has_time = _group(c, 4) != F.lit("")
-    hh = F.when(has_time, _group(c, 4).try_cast("int")).otherwise(F.lit(0))
-    mi = F.when(has_time, _group(c, 5).try_cast("int")).otherwise(F.lit(0))
-    ss = F.when(has_time, _group(c, 6).try_cast("int")).otherwise(F.lit(0))
+    has_time = F.substring(c, 11, 1).isin("T", " ")
+    y, mo, d = _int_at(c, 1, 4), _int_at(c, 6, 2), _int_at(c, 9, 2)
+    hh = F.when(has_time, _int_at(c, 12, 2)).otherwise(F.lit(0))
+    mi = F.when(has_time, _int_at(c, 15, 2)).otherwise(F.lit(0))
+    ss = F.when(has_time, _int_at(c, 18, 2)).otherwise(F.lit(0))
     # Microsecond precision: keep at most six fraction digits.
-    frac = F.rpad(F.substring(_group(c, 7), 1, 6), 6, "0").try_cast("int")
-    secs = (ss.cast("decimal(16,6)") + (frac.cast("decimal(16,6)") / F.lit(1000000)))
+    digits = F.when(has_time & (F.substring(c, 20, 1) == "."), F.regexp_extract(c, r"\.([0-9]+)", 1))
+    frac = F.coalesce(F.rpad(F.substring(digits, 1, 6), 6, "0").try_cast("int"), F.lit(0))
+    secs = ss.cast("decimal(16,6)") + frac.cast("decimal(16,6)") / F.lit(1000000)
     # make_timestamp treats second 60 as a roll-over; real times stop at 59.
     ts = F.try_make_timestamp_ntz(y, mo, d, hh, mi, secs)
-    valid = F.coalesce(shaped & (ss < 60) & (mi < 60) & ts.isNotNull(), F.lit(False))
+    valid = F.coalesce(shaped & (ss < 60) & ts.isNotNull(), F.lit(False))
     return {
         "valid": valid,
         "ts": F.when(valid, ts),
