@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchbay.llm.sampling import crc_remainder, sample_per_label
+from launchbay.llm.sampling import crc_remainder, labelled_texts
 from launchbay.llm.text_hashing import slabs
 from launchbay.session import read_table
 
@@ -146,8 +146,7 @@ def identify(model: LanguageModel, text: Column) -> Column:
 def train_on(documents: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit on at most ``per_language`` labelled documents of each language outside the held-out fold."""
     taught = documents.where((crc_remainder("doc_id", 4) != 2) & F.col("text").isNotNull())
-    chosen = sample_per_label(taught, "doc_id", "lang", per_language)
-    rows = taught.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").collect()
+    rows = labelled_texts(taught, taught, "doc_id", "lang", per_language)
     return fit_languages([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

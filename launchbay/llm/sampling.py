@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -12,13 +12,24 @@ def crc_remainder(key: str, divisor: int) -> Column:
 
 
 def sample_per_label(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each non-null label, chosen by a hash of the key.
+    """Keys and labels of at most ``per_label`` rows of each non-null label, chosen by a hash of the key.
 
-    The ranking carries keys and labels only, and each task keeps no more
-    than the limit before anything is shuffled.  Returns keys and labels.
+    A label's rows are first thinned to a few times the limit by their share
+    of the hash range, so the ranking that follows is small however many rows
+    a label has.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return (
-        rows.where(F.col(label).isNotNull()).select(key, label)
-        .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
-    )
+    labelled = rows.where(F.col(label).isNotNull()).select(key, label)
+    sizes = labelled.groupBy(label).agg(F.count("*").alias("_n"))
+    thinned = labelled.join(sizes, label).where(F.pmod(F.xxhash64(key), F.col("_n")) < 4 * per_label)
+    order = Window.partitionBy(label).orderBy(F.xxhash64(key, F.lit(1)), key)
+    return thinned.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).select(key, label)
+
+
+def labelled_texts(texts: DataFrame, labelled: DataFrame, key: str, label: str, per_label: int) -> list[Row]:
+    """``key``, ``text`` and ``label`` of the sampled rows, in key order.
+
+    The sample is as small as its limit says, so it is sent to the texts
+    instead of shuffling them.
+    """
+    chosen = F.broadcast(sample_per_label(labelled, key, label, per_label))
+    return texts.select(key, "text").join(chosen, key).orderBy(key).collect()

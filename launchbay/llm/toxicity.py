@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchbay.llm.sampling import crc_remainder, sample_per_label
+from launchbay.llm.sampling import crc_remainder, labelled_texts
 from launchbay.llm.text_hashing import hash_words, slabs
 from launchbay.session import read_table
 
@@ -130,8 +130,7 @@ def train_on(documents: DataFrame, labels: DataFrame, per_label: int = TRAINING_
     """Fit on at most ``per_label`` toxic and as many clean documents outside the held-out fold."""
     taught = labels.where((crc_remainder("doc_id", 5) != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
-    chosen = sample_per_label(taught, "doc_id", "toxic", per_label)
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").collect()
+    rows = labelled_texts(documents, taught, "doc_id", "toxic", per_label)
     rate = taught.agg(F.avg("toxic")).first()[0]
     return fit_toxicity([r["text"] for r in rows], [r["toxic"] for r in rows], rate)
 
