@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchbay.session import read_table
+from launchbay.session import read_table, shared_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -51,8 +51,9 @@ def length_histogram(lengths: DataFrame, n_tokens: str) -> DataFrame:
     limit above that row adds ``longer`` tokens.  Sums run in blocks of
     lengths, so no task sees the whole histogram.
     """
+    shared_dir(lengths.sparkSession)
     exact = lengths.groupBy(F.col(n_tokens).alias("n_tokens")).agg(F.count("*").alias("documents")).withColumn(
-        "block", F.floor(F.col("n_tokens") / BLOCK))
+        "block", F.floor(F.col("n_tokens") / BLOCK)).checkpoint()
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = exact.groupBy("block").agg(F.sum("documents").alias("d"), F.sum(F.col("documents") * F.col("n_tokens")).alias("t"))
     above = blocks.select(
