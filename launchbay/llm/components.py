@@ -38,7 +38,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     shared_dir(links.sparkSession)
     a, b = (F.col(c) for c in links.columns)
-    now = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(F.col("u") != F.col("v")).distinct()
+    now = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct().checkpoint()
     before = None
     while True:
         now = star_step(star_step(now, True), False).checkpoint()
