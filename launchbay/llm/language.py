@@ -108,10 +108,12 @@ def fit_languages(texts: list[str], languages: list[str], slack: float = 0.5) ->
     model = LanguageModel(idf, np.vstack(list(centres.values())).astype(np.float32),
                           [name for name, c in centres.items() for _ in c], np.zeros(32))
     _, likeness = model.nearest(counts)
-    lowest = 1.0
-    for size in range(31, -1, -1):  # a length without training texts takes the floor of longer ones
-        seen = likeness[(length_class(letters) == size) & (letters > 0)]
-        lowest = min(lowest, seen.min()) if len(seen) else lowest * 0.7
+    size_of = length_class(letters)
+    longest = size_of[letters > 0].max(initial=0)
+    lowest = likeness[(size_of == longest) & (letters > 0)].min(initial=1.0)
+    for size in range(31, -1, -1):  # shorter texts are less like their language
+        seen = likeness[(size_of == size) & (letters > 0)]
+        lowest = min(lowest, seen.min()) if len(seen) else lowest * (0.7 if size < longest else 1)
         model.floors[size] = slack * lowest
     return model
 
