@@ -90,7 +90,7 @@ def length_class(letters: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(letters + 1).astype(int), 31)
 
 
-def fit_languages(texts: list[str], languages: list[str], slack: float = 0.5) -> LanguageModel:
+def fit_languages(texts: list[str], languages: list[str], slack: float = 0.2) -> LanguageModel:
     """Learn the centroids from labelled texts.
 
     ``slack`` is the share of the lowest training similarity at a length

@@ -40,21 +40,23 @@ def stored_name(name: Column, limit: int = NAME_MAX_CHARS) -> Column:
     return F.when((F.length(name) > limit) & tail_is_spaces, F.substring(name, 1, limit)).otherwise(name)
 
 
-def load_reason(flight_date: Column, ship_name: Column, sentinel: str = SENTINEL,
+def load_reason(flight_date: Column, ship_name: Column, sentinel: str | None = SENTINEL,
                 limit: int = NAME_MAX_CHARS) -> Column:
     """``bad_date`` or ``name_too_long`` for a line that cannot load, else NULL.
 
     A date is bad when it is neither NULL, the sentinel nor valid date text; a
     name is too long when it still exceeds ``limit`` characters after the
-    VARCHAR cut of trailing spaces.
+    VARCHAR cut of trailing spaces.  Without a sentinel every text must be a date.
     """
     valid = date_text_parts(flight_date)["valid"]
-    bad_date = flight_date.isNotNull() & (flight_date != F.lit(sentinel)) & ~valid
+    bad_date = flight_date.isNotNull() & ~valid
+    if sentinel is not None:
+        bad_date &= flight_date != F.lit(sentinel)
     too_long = F.length(stored_name(ship_name, limit)) > limit
     return F.when(bad_date, F.lit("bad_date")).when(too_long, F.lit("name_too_long"))
 
 
-def to_typed(text: DataFrame, sentinel: str = SENTINEL, with_reason: bool = False,
+def to_typed(text: DataFrame, sentinel: str | None = SENTINEL, with_reason: bool = False,
              keep: list[str] | None = None) -> DataFrame:
     """Restore the typed columns from published text.
 

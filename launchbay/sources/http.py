@@ -14,6 +14,7 @@ import datetime as dt
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,29 +23,35 @@ from pyspark.sql import functions as F
 from launchbay.schemas import API_RESPONSE
 
 
-def _fetch_one(url: str, timeout: float, max_bytes: int) -> tuple:
-    started = time.monotonic()
-    status, body, error = None, None, None
+def get(url: str, timeout: float) -> tuple[int, bytes]:
+    """GET ``url``: status and whole body, also of HTTP errors."""
+    req = urllib.request.Request(url, headers={"Accept": "application/json"})
     try:
-        req = urllib.request.Request(url.strip(), headers={"Accept": "application/json"})
         with urllib.request.urlopen(req, timeout=timeout) as resp:
-            status = int(resp.status)
-            body = resp.read(max_bytes).decode("utf-8", errors="replace")
+            return resp.status, resp.read()
     except urllib.error.HTTPError as e:
-        status = int(e.code)
-        body = e.read(max_bytes).decode("utf-8", errors="replace")
+        return e.code, e.read()
+
+
+def _fetch_one(request: Callable[[str, float], tuple[int, bytes]], url: str, timeout: float) -> tuple:
+    started = time.monotonic()
+    status, body, error = None, None, None
+    try:
+        status, data = request(url.strip(), timeout)
+        body = data.decode("utf-8", errors="replace")
     except Exception as e:
         error = f"{type(e).__name__}: {e}"
     return status, error, body, int((time.monotonic() - started) * 1000)
 
 
-def fetch(endpoints: DataFrame, timeout: float = 30.0, max_bytes: int = 64 << 20,
-          only_active: bool = True) -> DataFrame:
+def fetch(endpoints: DataFrame, timeout: float = 30.0, only_active: bool = True,
+          request: Callable[[str, float], tuple[int, bytes]] = get) -> DataFrame:
     """GET every (active) endpoint's URL and return one response row per endpoint.
 
     ``response_id`` is derived from the endpoint and the request time.
     Transport failures (timeouts, resets, DNS) give a NULL status and the
-    error text; HTTP errors keep their status and body.
+    error text; HTTP errors keep their status and body.  Bodies are kept whole.
+    ``request`` makes one request and returns status and body.
     """
     if only_active:
         endpoints = endpoints.where(F.col("active"))
@@ -54,7 +61,7 @@ def fetch(endpoints: DataFrame, timeout: float = 30.0, max_bytes: int = 64 << 20
             rows = []
             for endpoint_id, url in zip(pdf["endpoint_id"], pdf["url"]):
                 requested = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                status, error, body, elapsed = _fetch_one(url, timeout, max_bytes)
+                status, error, body, elapsed = _fetch_one(request, url, timeout)
                 rid = int(endpoint_id) * 10**12 + int(requested.timestamp() * 1000) % 10**12
                 rows.append((rid, int(endpoint_id), url, requested, status, error, body, elapsed))
             yield pd.DataFrame(rows, columns=[f.name for f in API_RESPONSE.fields]).astype(
