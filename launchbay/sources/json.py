@@ -16,7 +16,8 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     fields, and conflicting or always-null values as STRING.  Multi-line files
     cannot be split, so land large inputs as JSON Lines (``multiline=False``).
     """
-    reader = spark.read.option("multiLine", "true" if multiline else "false").option("mode", "FAILFAST")
+    reader = spark.read.option("multiLine", "true" if multiline else "false").options(
+        mode="FAILFAST", maxStringLen=(1 << 31) - 1)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from launchbay.sources import http, jdbc
+from launchbay.sources import http, jdbc, responses
 
 
 def answer(url: str, timeout: float) -> tuple[int, bytes]:
@@ -28,3 +28,29 @@ def test_long_links_survive_jdbc(spark):
                                  "flight_success_rate boolean, link_to_youtube string")
     jdbc.append_atomic(rows, "flights", settings)
     assert len(jdbc.read_ranges(spark, "flights", settings).first().link_to_youtube) == 40_000
+
+
+def landed(spark, bodies):
+    """Outcome of each body, and the landed record texts."""
+    rows = [(i, 1, 200, None, 5, body) for i, body in enumerate(bodies)]
+    table = spark.createDataFrame(rows, "response_id bigint, endpoint_id bigint, status int, error string, elapsed_ms bigint, body string")
+    seen = responses.classify(table)
+    return ([r.outcome for r in seen.orderBy("response_id").collect()],
+            [r.record for r in responses.raw_records(seen).orderBy("response_id", "position").collect()], seen)
+
+
+def test_json_lands_as_fetched(spark):
+    # made up for the test
+    outcomes, records, seen = landed(spark, [
+        '[{"a": 5.0, "b": {}}, 3]', '{"name": "x", "name": "y",\n "c": []}', '[{"a":1}] and <html>', '{"a":1}{"b":2}', "1],[2",
+        "{'a':1}", "null", "12", '"[1]"', "", None])
+    assert outcomes == ["ok"] * 2 + ["not_json"] * 4 + ["not_records"] * 3 + ["not_json"] * 2
+    assert records == ['{"a":5.0,"b":{}}', '{"name":"x","name":"y","c":[]}']
+    assert responses.record_fields(responses.raw_records(seen)).where("name = 'y'").count() == 1
+
+
+def test_very_long_text_is_accepted(spark):
+    long = "x" * 21_000_000
+    outcomes, records, seen = landed(spark, ['[{"name": "n", "details": "' + long + '"}]'])
+    assert outcomes == ["ok"] and len(records[0]) > len(long)
+    assert responses.record_fields(responses.raw_records(seen)).first().name == "n"
