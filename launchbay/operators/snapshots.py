@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from launchbay.functions.dates import date_text_parts
+
 CURRENT_COLUMNS = ["id", "fetched_at", "flight_number", "name", "date_utc", "success", "upcoming", "webcast"]
 
 
@@ -33,3 +35,27 @@ def merge_snapshot(target: DataFrame, snapshot: DataFrame) -> DataFrame:
     order gives the same result.
     """
     return latest_per_id(target.unionByName(current_columns(snapshot)))
+
+
+def snapshot_changes(docs: DataFrame) -> DataFrame:
+    """Snapshots of a launch whose date, outcome or webcast differs from the snapshot before.
+
+    Copies of a snapshot count once.  NULL equals NULL and differs from any
+    value; two valid dates are equal when they name the same date and time.
+    ``slip_days`` counts calendar days between two valid dates.
+    """
+    order = Window.partitionBy("id").orderBy("fetched_at")
+    seen = docs.select("id", "fetched_at", F.col("date_utc").alias("new_date"), F.col("success").alias("new_success"),
+                       F.col("links.webcast").alias("new_webcast")).dropDuplicates(["id", "fetched_at"])
+    date = date_text_parts(F.col("new_date"))
+    seen = seen.withColumn("new_ts", F.when(date["valid"], date["ts"]))
+    before = {c.replace("new_", "old_"): F.lag(c).over(order) for c in ("new_date", "new_success", "new_webcast", "new_ts")}
+    pairs = seen.withColumns(before | {"previous_fetched_at": F.lag("fetched_at").over(order)}).where("previous_fetched_at IS NOT NULL")
+    both = F.col("old_ts").isNotNull() & F.col("new_ts").isNotNull()
+    same_date = F.when(both, F.col("old_ts") == F.col("new_ts")).otherwise(F.col("old_date").eqNullSafe(F.col("new_date")))
+    differs = {"date": ~same_date, "outcome": ~F.col("old_success").eqNullSafe(F.col("new_success")),
+               "webcast": ~F.col("old_webcast").eqNullSafe(F.col("new_webcast"))}
+    changed = F.array_compact(F.array(*(F.when(c, F.lit(name)) for name, c in differs.items())))
+    return pairs.withColumn("changed", changed).where(F.size("changed") > 0).select(
+        "id", "fetched_at", "previous_fetched_at", "changed", "old_date", "new_date",
+        F.date_diff("new_ts", "old_ts").alias("slip_days"), "old_success", "new_success", "old_webcast", "new_webcast")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchbay.operators.snapshots import current_columns, latest_per_id
+from launchbay.operators.snapshots import current_columns, latest_per_id, snapshot_changes
 from launchbay.operators.transform import validate_docs
 from launchbay.session import read_table
 
@@ -17,3 +17,8 @@ def upsert_latest_launches(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_launch_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw launch documents that would fail the typed load, one row per reason."""
     return validate_docs(read_table(spark, base_dir, "launch_docs"))
+
+
+def launch_history_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshots in which a launch's date, outcome or webcast changed, to audit slipping launches."""
+    return snapshot_changes(read_table(spark, base_dir, "launch_docs"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchbay.operators.transform import to_text
 from launchbay.sources import csv
@@ -40,3 +41,10 @@ def export_csv_single_file(spark: SparkSession, base_dir: str, out_dir: str | No
     csv.export_csv(lines, target, staging_root=f"{out_dir}/_staging")
     csv.export_csv(lines, target, staging_root=f"{out_dir}/_staging")
     return csv.read_csv(spark, target)
+
+
+def export_csv_many_files(spark: SparkSession, base_dir: str, out_dir: str | None = None, num_files: int = 8) -> DataFrame:
+    """Publish launch lines as a folder of several CSV files; read it back with the file of each row."""
+    target = f"{out_dir or run_dir(spark, 'export')}/launches"
+    csv.export_csv_folder(read_table(spark, base_dir, "flight_text"), target, num_files)
+    return csv.read_csv(spark, target).withColumn("file", F.element_at(F.split(F.input_file_name(), "/"), -1))

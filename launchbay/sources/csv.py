@@ -59,6 +59,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = FLIGH
     return reader.csv(path)
 
 
+def export_csv_folder(df: DataFrame, target: str, num_files: int = 8) -> str:
+    """Publish ``df`` as a folder of at most ``num_files`` CSV files of about equal size.
+
+    The files are written aside first; only a complete folder takes the place
+    of the earlier one, which is kept beside it.  No rows give one file with
+    the header.
+    """
+    spark = df.sparkSession
+    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    write_csv(df.repartition(num_files), staging)
+    if files.exists(spark, target):
+        files.rename(spark, target, f"{target.rstrip('/')}.previous-{uuid.uuid4().hex}")
+    files.rename(spark, staging, target)
+    return target
+
+
 def export_csv(df: DataFrame, target_file: str, staging_root: str | None = None) -> str:
     """Publish ``df`` as exactly one CSV file at ``target_file``.
 
