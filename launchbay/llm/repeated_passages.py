@@ -10,8 +10,14 @@ that begins with the window's least-hashed 32 bytes is kept, so equal windows
 keep the same suffix wherever they occur.  Suffixes are ordered by the hash of
 those bytes (``head``), then by the hash of all text whose windows chose the
 suffix (``stretch``).  Equal stretches are repeated as a whole.  Suffixes that
-share only the head may share some windows, and these are compared one by one,
-so the result is exact.
+share only the head may share some windows.  Such a window holds at least 66
+bytes from the head on, or 66 bytes up to its end, so only stretches that agree
+in one of the two (``right``, ``left``) are compared window by window, and the
+result is exact.
+
+A passage may be in a large share of all documents.  Each batch of rows
+therefore settles its own repeats: the first document that has a passage
+speaks for the others, which are listed by document.
 """
 
 from __future__ import annotations
@@ -20,16 +26,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchbay.llm.text_hashing import RangeHash, slabs
+from launchbay.llm.text_hashing import RangeHash, mix, slabs
 from launchbay.session import read_table, run_dir, shared_dir
 
 LENGTH = 100
 HEAD = 32
+HALF = (LENGTH + HEAD) // 2
 BATCHES = 2
 
+SUFFIX_SCHEMA = "head bigint, stretch bigint, left int, right int, doc_id bigint, known array<bigint>"
+WINDOW_SCHEMA = "window bigint, doc_id bigint, known array<bigint>"
+
 
 class Stretches:
     """The chosen suffixes of some texts: neighbouring windows that choose one suffix form a stretch."""
@@ -43,6 +54,7 @@ class Stretches:
         n = len(self.data) - LENGTH + 1
         self.first = self.last = self.text = np.zeros(0, np.int64)
         self.head = self.stretch = np.zeros(0, np.int64)
+        self.at = np.zeros(0, np.int64)
         if n <= 0:
             return
         at = np.arange(len(self.data) - HEAD + 1)
@@ -60,9 +72,16 @@ class Stretches:
         inside = chosen[edges] >= 0
         self.first, self.last = edges[inside], np.append(edges[1:], n)[inside]
         self.text = np.searchsorted(self.ends, self.first, side="right")
-        self.head = heads[chosen[self.first]].view(np.int64)
+        self.at = chosen[self.first]
+        self.head = heads[self.at].view(np.int64)
         self.stretch = self.hashed(self.first, self.last + LENGTH - 1).view(np.int64)
 
+    def halves(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the text up to the end of each head, and of the text from the head on."""
+        left = self.hashed(np.maximum(self.at + HEAD - HALF, self.first), self.at + HEAD)
+        right = self.hashed(self.at, np.minimum(self.at + HALF, self.last + LENGTH - 1))
+        return left.astype(np.uint32).view(np.int32), right.astype(np.uint32).view(np.int32)
+
     def windows(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of every window of the given stretches."""
         sizes = self.last[which] - self.first[which]
@@ -85,24 +104,55 @@ def member(text: np.ndarray, value: np.ndarray, lists: list) -> np.ndarray:
     return pd.MultiIndex.from_arrays([text, value]).isin(known)
 
 
-def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def settle(columns: dict[str, np.ndarray], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows of the first document that has each ``key``, then one row per other document with the keys ``known`` to repeat.
+
+    The latter rows get a ``key`` column (the first one) that spreads them evenly.
+    """
+    order = np.argsort(columns["doc_id"], kind="stable")
+    values, docs = columns[key][order], columns["doc_id"][order]
+    later = pd.Series(values).duplicated().to_numpy()
+    first = order[~later]
+    owner = docs[~later][pd.factorize(values)[0]]
+    keys = pa.list_(pa.int64())
+    yield pa.record_batch({c: v[first] for c, v in columns.items()} | {"known": pa.nulls(len(first), keys)})
+    later &= owner != docs
+    values, docs = values[later], docs[later]
+    begins = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
+    ids = docs[begins]
+    spread = mix(ids.astype(np.uint64)).view(np.int64)
+    lists = pa.ListArray.from_arrays(np.append(begins, len(docs)).astype(np.int32), values)
+    others = {c: np.zeros(len(ids), v.dtype) for c, v in columns.items()} | {next(iter(columns)): spread, "doc_id": ids}
+    yield pa.record_batch(others | {"known": lists})
+
+
+def joined(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> dict[str, np.ndarray]:
+    return {name: np.concatenate(arrays) for name, arrays in zip(names, zip(*parts, strict=True), strict=True)}
+
+
+def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct suffixes of every document."""
     for batch in batches:
-        for first, run in slabs(batch["text"]):
+        ids, parts = batch["doc_id"].to_numpy(), []
+        for first, run in slabs(batch["text"].to_pylist()):
             s = Stretches(run)
-            yield pd.DataFrame({"head": s.head, "stretch": s.stretch,
-                                "doc_id": batch["doc_id"].to_numpy()[first + s.text]}).drop_duplicates()
+            if len(s.head):
+                parts.append((s.head, s.stretch, *s.halves(), ids[first + s.text]))
+        if parts:
+            yield from settle(joined(parts, ["head", "stretch", "left", "right", "doc_id"]), "stretch")
 
 
-def open_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct windows of every document's ``open`` stretches."""
+def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of every document's ``open`` stretches."""
     for batch in batches:
-        for first, run in slabs(batch["text"]):
+        batch = batch.filter(pa.compute.greater(pa.compute.list_value_length(batch["open"]), 0))
+        ids, opened, parts = batch["doc_id"].to_numpy(), batch["open"].to_pylist(), []
+        for first, run in slabs(batch["text"].to_pylist()):
             s = Stretches(run)
-            which = np.flatnonzero(member(s.text, s.stretch, list(batch["open"][first : first + len(run)])))
-            start, window = s.windows(which)
-            text = np.searchsorted(s.ends, start, side="right")
-            yield pd.DataFrame({"window": window, "doc_id": batch["doc_id"].to_numpy()[first + text]}).drop_duplicates()
+            start, window = s.windows(np.flatnonzero(member(s.text, s.stretch, opened[first : first + len(run)])))
+            parts.append((window, ids[first + np.searchsorted(s.ends, start, side="right")]))
+        if parts:
+            yield from settle(joined(parts, ["window", "doc_id"]), "window")
 
 
 def cut(text: Column, stretches: Column, windows: Column) -> Column:
@@ -137,8 +187,31 @@ def cut(text: Column, stretches: Column, windows: Column) -> Column:
     return udf(text, stretches, windows)
 
 
+def long_matches(rows: DataFrame) -> DataFrame:
+    """Scan suffixes in order.
+
+    Returns ``doc_id`` with a stretch that an earlier document has
+    (``whole``), a stretch that may share windows with others (``open``), or
+    the list of stretches ``known`` to repeat.
+    """
+    alike = Window.partitionBy("head").orderBy("stretch", "doc_id")
+    every = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    near = rows.select(
+        "*", F.coalesce((F.lag("stretch").over(alike) == F.col("stretch")) & (F.lag("doc_id").over(alike) < F.col("doc_id")),
+                        F.lit(False)).alias("again"),
+        (F.first("stretch").over(every) != F.last("stretch").over(every)).alias("differ"),
+    ).where("again or differ or known is not null")
+    for side in ("left", "right"):
+        same = Window.partitionBy("head", side)
+        near = near.withColumn(f"{side}_differ", F.min("stretch").over(same) != F.max("stretch").over(same))
+    opened = ~F.col("again") & (F.col("left_differ") | F.col("right_differ"))
+    return near.where(F.col("again") | opened | F.col("known").isNotNull()).select(
+        "doc_id", F.when(F.col("known").isNull() & F.col("again"), F.col("stretch")).alias("whole"),
+        F.when(F.col("known").isNull() & opened, F.col("stretch")).alias("open"), "known")
+
+
 class PassageIndex:
-    """Suffix arrays of the documents added so far, kept as sorted Parquet tables in ``folder``.
+    """Suffix arrays of the documents added so far, kept as Parquet tables in ``folder``.
 
     Add batches in ascending order of ``doc_id``: of two equal passages, the one
     with the smaller id counts as the earlier.
@@ -156,44 +229,41 @@ class PassageIndex:
         table.write.parquet(path)
         return path
 
-    def add(self, documents: DataFrame) -> None:
-        """Index a batch and note the heads that it shares with itself or with earlier batches."""
+    def scan(self, suffix_rows: DataFrame) -> None:
+        """Note the long matches of new suffixes with each other and with all levels."""
+        for _, path in self.levels:
+            suffix_rows = suffix_rows.unionByName(self.spark.read.parquet(path).where("known is null"))
+        self.matches.append(self.write(long_matches(suffix_rows)))
+
+    def add(self, documents: DataFrame, last: bool = False) -> None:
+        """Scan a batch against the index and, unless it is the ``last``, keep its suffix array."""
+        rows = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(suffixes, SUFFIX_SCHEMA)
+        if last:
+            return self.scan(rows)
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (n, a), (_, b) = self.levels[-2:]
-            merged = self.write(self.spark.read.parquet(a, b).sortWithinPartitions("head", "stretch"))
+            merged = self.write(self.spark.read.parquet(a, b).where("known is null").sortWithinPartitions("head", "stretch"))
             self.levels[-2:] = [(2 * n, merged)]
-        own = self.write(documents.select("doc_id", "text").mapInPandas(
-            suffixes, "head bigint, stretch bigint, doc_id bigint").sortWithinPartitions("head", "stretch"))
-        new = self.spark.read.parquet(own).withColumn("new", F.lit(True))
-        for _, path in self.levels:
-            new = new.unionByName(self.spark.read.parquet(path).withColumn("new", F.lit(False)))
-        shared = new.groupBy("head").agg(
-            F.count("*").alias("n"), F.max("new").alias("new"), (F.min("stretch") != F.max("stretch")).alias("differ"))
-        self.matches.append(self.write(shared.where("n > 1 and new").select("head", "differ")))
+        own = self.write(rows.sortWithinPartitions("head", "stretch"))
+        self.scan(self.spark.read.parquet(own))
         self.levels.append((1, own))
 
-    def repeats(self, documents: DataFrame) -> DataFrame:
-        """What earlier documents have of each document.
-
-        ``documents`` are all documents added.  Returns ``doc_id``,
-        ``stretches`` and ``windows``, with a row for each document that
-        repeats something.
-        """
-        heads = self.spark.read.parquet(*self.matches).groupBy("head").agg(F.max("differ").alias("differ"))
-        entries = self.spark.read.parquet(*(path for _, path in self.levels))
-        found = self.spark.read.parquet(self.write(entries.join(heads, "head").select("doc_id", "stretch", "differ")))
-        first = found.groupBy("stretch").agg(F.min("doc_id").alias("first"))
-        placed = found.join(first, "stretch").withColumn("earlier", F.col("first") < F.col("doc_id"))
-        lists = self.spark.read.parquet(self.write(placed.where("earlier or differ").groupBy("doc_id").agg(
-            F.collect_set(F.when(F.col("earlier"), F.col("stretch"))).alias("stretches"),
-            F.collect_set(F.when(~F.col("earlier"), F.col("stretch"))).alias("open"))))
-        partly = lists.where(F.size("open") > 0).select("doc_id", "open")
-        windows = self.spark.read.parquet(self.write(documents.select("doc_id", "text").join(partly, "doc_id").mapInPandas(
-            open_windows, "window bigint, doc_id bigint")))
-        source = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        again = windows.join(source, "window").where("doc_id > first").groupBy("doc_id").agg(
-            F.collect_list("window").alias("windows"))
-        return lists.select("doc_id", "stretches").join(again, "doc_id", "left")
+    def repeats(self) -> DataFrame:
+        """``doc_id``, its ``stretches`` that earlier documents have, and its ``open`` ones, for documents with any."""
+        found = self.spark.read.parquet(*self.matches)
+        lists = found.groupBy("doc_id").agg(
+            F.concat(F.collect_list("whole"), F.flatten(F.collect_list("known"))).alias("stretches"),
+            F.collect_list("open").alias("open"))
+        return self.spark.read.parquet(self.write(lists))
+
+
+def earlier_windows(placed: DataFrame) -> DataFrame:
+    """``doc_id`` and those ``windows`` of its open stretches that earlier documents have."""
+    rows = placed.select("doc_id", "text", "open").mapInArrow(open_windows, WINDOW_SCHEMA)
+    first = F.min("doc_id").over(Window.partitionBy("window"))
+    again = rows.withColumn("again", F.col("known").isNull() & (first < F.col("doc_id"))).where("again or known is not null")
+    return again.groupBy("doc_id").agg(F.concat(
+        F.collect_list(F.when(F.col("again"), F.col("window"))), F.flatten(F.collect_list("known"))).alias("windows"))
 
 
 def remove_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -208,12 +278,13 @@ def remove_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     shared_dir(spark)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     index = PassageIndex(spark, run_dir(spark, "passages"))
-    cuts = texts.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
+    cuts = (texts.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []) if batches > 1 else []
     bounds = [None, *sorted(set(cuts)), None]
     for low, high in zip(bounds, bounds[1:]):
         after = F.lit(True) if low is None else F.col("doc_id") > low
-        index.add(texts.where(after if high is None else after & (F.col("doc_id") <= high)))
-    found = texts.join(index.repeats(texts), "doc_id", "left")
+        index.add(texts.where(after if high is None else after & (F.col("doc_id") <= high)), last=high is None)
+    placed = texts.join(index.repeats(), "doc_id", "left")  # used twice, but the texts are shuffled once
+    found = placed.join(earlier_windows(placed), "doc_id", "left")
     result = found.withColumn("cut", cut(F.col("text"), F.col("stretches"), F.col("windows")))
     return result.select("doc_id", "text", "cut.kept", "cut.starts", "cut.ends")
 
