@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from launchbay.plans import ingest
 from launchbay.sources import http, jdbc, responses
 
 
@@ -54,3 +55,16 @@ def test_very_long_text_is_accepted(spark):
     outcomes, records, seen = landed(spark, ['[{"name": "n", "details": "' + long + '"}]'])
     assert outcomes == ["ok"] and len(records[0]) > len(long)
     assert responses.record_fields(responses.raw_records(seen)).first().name == "n"
+
+
+def test_answers_are_stored_landed_and_logged(spark, scratch):
+    endpoints = spark.createDataFrame([(1, True)], "endpoint_id bigint, active boolean")
+    fetched = spark.createDataFrame(  # made up for the test
+        [(1, 1, 200, None, '[{"a": 5.0}, 3, {}]'), (2, 1, 200, None, "<html>"), (3, 1, None, "reset", None), (4, 1, 200, None, "{}"),
+         (5, 1, 500, None, "[]"), (6, 1, 200, None, "7"), (7, 1, 200, None, "[]")],
+        "response_id bigint, endpoint_id bigint, status int, error string, body string")
+    log = ingest.store_and_land(spark, fetched, endpoints, scratch)
+    assert {tuple(r)[0:1] + tuple(r)[2:] for r in log.collect()} == {
+        (1, "ok", 19, 2), (2, "not_json", 6, 0), (3, "transport", None, 0), (4, "ok", 2, 1), (5, "http", 2, 0),
+        (6, "not_records", 1, 0), (7, "ok", 2, 0)}
+    assert spark.read.parquet(f"{scratch}/responses-*").count() == 7
