@@ -28,6 +28,14 @@ def star_step(links: DataFrame, upward: bool) -> DataFrame:
     return moved.where(F.col("u") != F.col("v")).distinct()
 
 
+def all_settled(links: DataFrame) -> bool:
+    """Whether every node either points at one other node or is only pointed at."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("points")),
+                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("points")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.points").alias("links"), F.min("end.points").alias("least"))
+    return nodes.where("links > least").count() == 0
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """The group of every linked node.
 
@@ -39,10 +47,6 @@ def connected_groups(links: DataFrame) -> DataFrame:
     shared_dir(links.sparkSession)
     a, b = (F.col(c) for c in links.columns)
     now = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct().checkpoint()
-    before = None
-    while True:
+    while not all_settled(now):
         now = star_step(star_step(now, True), False).checkpoint()
-        state = now.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == before:
-            return now.select(F.col("u").alias("node"), F.col("v").alias("group"))
-        before = state
+    return now.select(F.col("u").alias("node"), F.col("v").alias("group"))
