@@ -11,6 +11,8 @@ MONTH_MIN, MONTH_MAX = 1, 12
 FLIGHTS_NAMESPACE = "space_missions"
 FLIGHTS_TABLE = f"{FLIGHTS_NAMESPACE}.flights"
 QUARANTINE_TABLE = f"{FLIGHTS_NAMESPACE}.flights_quarantine"
+# Table with one current row per launch.
+CURRENT_TABLE = f"{FLIGHTS_NAMESPACE}.launches_current"
 
 # Longest mission name the typed table stores.
 NAME_MAX_CHARS = 255

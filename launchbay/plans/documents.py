@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchbay.operators.snapshots import current_columns, latest_per_id, snapshot_changes
+from launchbay.config import CURRENT_TABLE
+from launchbay.operators.snapshots import merge_snapshot, snapshot_changes
 from launchbay.operators.transform import validate_docs
+from launchbay.schemas import CURRENT_DDL
 from launchbay.session import read_table
+from launchbay.sources import tables
 
 
-def upsert_latest_launches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per launch id: the newest snapshot wins, NULLs included."""
-    return latest_per_id(current_columns(read_table(spark, base_dir, "launch_docs")))
+def upsert_latest_launches(spark: SparkSession, base_dir: str, table: str = CURRENT_TABLE) -> DataFrame:
+    """Merge the snapshots into the table of current launches and return its rows afterwards.
+
+    The newest snapshot of a launch wins, NULLs included.  Run one merge into
+    a table at a time.
+    """
+    tables.ensure_table(spark, table, CURRENT_DDL)
+    merged = merge_snapshot(spark.table(table), read_table(spark, base_dir, "launch_docs"))
+    return spark.read.parquet(tables.switch_rows(merged, table))
 
 
 def validate_launch_docs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ CASES = [
     (lookups.period_key, S.PERIOD_KEY),
     (lookups.launch_cards, S.LAUNCH_CARDS),
     (chat.parse_message_numbers, S.PARSE_MESSAGE_NUMBERS),
-    (documents.upsert_latest_launches, S.LATEST_LAUNCHES),
     (documents.validate_launch_docs, S.VALIDATE_LAUNCH_DOCS),
 ]
 

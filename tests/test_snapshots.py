@@ -2,11 +2,17 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from launchbay.config import CURRENT_TABLE
 from launchbay.operators.snapshots import current_columns, latest_per_id, merge_snapshot
+from launchbay.plans import documents
+from launchbay.plans.sql import LATEST_LAUNCHES
+from launchbay.schemas import CURRENT_DDL
 from launchbay.session import read_table
-from tests.conftest import bag
+from launchbay.sources import tables
+from tests.conftest import bag, duck
 
 
 def test_merge_order_and_repeat(spark, data_root):
@@ -24,3 +30,18 @@ def test_merge_order_and_repeat(spark, data_root):
     assert bag(target.collect()) == want
     again = merge_snapshot(target, docs.where(F.col("fetched_at") == F.lit(order[0])))
     assert bag(again.collect()) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stored_table_holds_newest_rows(spark, data_root, scratch, scale):
+    tables.use_location(spark, CURRENT_TABLE, CURRENT_DDL, f"{scratch}/current")
+    base = f"{data_root}/{scale}"
+    docs = read_table(spark, base, "launch_docs")
+    middle = sorted(r[0] for r in docs.select("fetched_at").distinct().collect())[3]
+    for name, part in (("late", F.col("fetched_at") > F.lit(middle)), ("early", F.col("fetched_at") <= F.lit(middle))):
+        docs.where(part).write.parquet(f"{scratch}/{name}/launch_docs.parquet")
+        documents.upsert_latest_launches(spark, f"{scratch}/{name}")
+    want = bag(duck(base, LATEST_LAUNCHES))
+    assert bag(spark.table(CURRENT_TABLE).collect()) == want
+    assert bag(documents.upsert_latest_launches(spark, base).collect()) == want
+    assert tables.table_location(spark, CURRENT_TABLE).count("_versions") == 1

@@ -1,12 +1,16 @@
 """Streaming jobs fed in parts, with a restart after each part, against the batch results."""
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from launchbay.config import FLIGHTS_TABLE
 from launchbay.operators import dialog as replay
 from launchbay.operators import lookup
 from launchbay.operators.dedupe import dedupe_updates as batch_dedupe
-from launchbay.schemas import CHAT_MESSAGE
+from launchbay.operators.transform import to_typed
+from launchbay.schemas import CHAT_MESSAGE, FLIGHTS_DDL
 from launchbay.session import read_table
+from launchbay.sources import files, tables
 from launchbay.streaming import batches, dialog
 from launchbay.streaming.dedupe import dedupe_updates
 from launchbay.streaming.runner import run_available
@@ -75,14 +79,30 @@ def test_dedupe_stream_keeps_late_and_drops_copies(spark, small, scratch):
     assert bag(got.collect()) == bag(batch_dedupe(msgs).collect())
 
 
-def test_load_lines_stream(spark, small, scratch):
+def test_load_lines_stream(spark, small, scratch, monkeypatch):
+    tables.use_location(spark, FLIGHTS_TABLE, FLIGHTS_DDL, f"{scratch}/flights")
     lines = read_table(spark, small, "flight_text")
     source = f"{scratch}/source"
     lines.limit(0).write.parquet(source)
     stream = spark.readStream.schema(lines.schema).parquet(source)
+    rename, moved = files.rename, []
+
+    def cut_short(session, src, dst):
+        """Fail once, after one file has reached the table."""
+        if "/flights/" in dst:
+            moved.append(dst)
+            if len(moved) == 2:
+                raise OSError("cut short")
+        rename(session, src, dst)
+
+    monkeypatch.setattr(files, "rename", cut_short)
     for part in lines.randomSplit([1.0, 1.0], seed=3):
-        part.write.mode("append").parquet(source)
-        batches.load_lines(stream, scratch, f"{scratch}/checkpoint")
-    from launchbay.operators.transform import to_typed
-    got = spark.read.parquet(f"{scratch}/lines").drop("batch_id")
-    assert bag(got.collect()) == bag(to_typed(lines, with_reason=True).collect())
+        part.repartition(3).write.mode("append").parquet(source)
+        try:
+            batches.load_lines(stream, scratch, f"{scratch}/checkpoint")
+        except StreamingQueryException:
+            batches.load_lines(stream, scratch, f"{scratch}/checkpoint")
+    want = to_typed(lines, with_reason=True)
+    assert len(moved) > 2
+    assert bag(spark.read.parquet(f"{scratch}/lines").drop("batch_id").collect()) == bag(want.collect())
+    assert bag(spark.table(FLIGHTS_TABLE).collect()) == bag(want.where("reject_reason IS NULL").drop("reject_reason").collect())
