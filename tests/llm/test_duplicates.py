@@ -66,11 +66,18 @@ def test_lines(documents, prose):
 
 def test_similar_lines_are_linked(spark):
     word = "abcdefghijklmnopqrstuvwxyz"
-    rows = spark.createDataFrame([(1, 5, 9, word), (2, 5, 8, word[:-1] + "!"), (3, 5, 9, word[::-1]), (4, 5, -9, word)],
-                                 "line bigint, s0 bigint, s1 bigint, words string")
+    rows = spark.createDataFrame([(1, word), (2, word[:-1] + "!"), (3, word[::-1])], "line bigint, words string")
     assert [tuple(r) for r in lines.similar_lines(rows).collect()] == [(1, 2)]
 
 
+def test_lines_with_one_changed_word_are_found(documents, prose):
+    originals = [prose(seed, n).split() for n in (5, 10, 20, 50, 100) for seed in range(n, n + 40)]
+    changed = [" ".join(words[:2] + ["changed"] + words[3:]) for words in originals]
+    table = documents(["\n".join(map(" ".join, originals)), "\n".join(changed)])
+    dropped = lines.repeated_lines(table).collect()
+    assert [r.doc_id for r in dropped] == [1] and len(dropped[0].dropped) == len(originals)
+
+
 def test_groups(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100 + i, 200) for i in range(30)] + [(7, 7)]
     got = {r.node: r.group for r in connected_groups(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
