@@ -59,11 +59,17 @@ def test_lines(documents, prose):
     typo = long.replace(long.split()[7], long.split()[7] + "x", 1)
     texts = [f"{long}\n{other}\nshort line", f"first\n{other.upper()}!\nshort line", f"{other}\n{other}", None, "", long]
     got = [r.text for r in lines.drop_repeated_lines(documents(texts)).orderBy("doc_id").collect()]
-    assert got == [texts[0], "first\nshort line", "", None, "", ""]
+    assert got == [texts[0], "first", "", None, "", ""]
     table = documents(texts + [typo])
     assert lines.drop_repeated_lines(table).columns == table.columns and lines.drop_repeated_lines(documents([])).count() == 0
 
 
+def test_short_repeated_lines_are_dropped(documents):
+    texts = ["Les.\n\n---\n東京都は日本の首都であり世界最大級の都市です", "les\n\n---\nLes amis\n東京都は日本の首都であり世界最大級の都市です"]
+    got = [r.text for r in lines.drop_repeated_lines(documents(texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], "\n---\nLes amis"]
+
+
 def test_similar_lines_are_linked(spark):
     word = "abcdefghijklmnopqrstuvwxyz"
     rows = spark.createDataFrame([(1, word), (2, word[:-1] + "!"), (3, word[::-1])], "line bigint, words string")
