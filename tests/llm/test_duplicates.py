@@ -54,6 +54,21 @@ def test_near_duplicates(documents, prose):
     assert near_duplicates.duplicate_groups(documents([])).count() == 0
 
 
+def test_near_duplicates_within_a_templated_crowd(documents, prose):
+    template = prose(1, 340)
+    own = [prose(seed, 60).split() for seed in range(10, 50)]
+    texts = [f"{template} {' '.join(words)}" for words in own]
+    copies = [f"{template} {' '.join([*words[:-8], *prose(99 + i, 8).split()])}" for i, words in enumerate(own)]
+    table = documents(texts + copies)
+    idf = near_duplicates.shingle_weights(table)
+    sides = table.select(F.col("doc_id").alias("a"), F.col("text").alias("x")).crossJoin(
+        table.select(F.col("doc_id").alias("b"), F.col("text").alias("y"))).where("a < b")
+    near = sides.where(near_duplicates.similarity(F.col("x"), F.col("y"), idf) >= 0.8).select("a", "b").collect()
+    assert {tuple(r) for r in near} == {(i, i + len(own)) for i in range(len(own))}
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_groups(table).collect()}
+    assert sum(got[a] == got[b] for a, b in near) >= 0.95 * len(near)
+
+
 def test_lines(documents, prose):
     long, other = prose(1, 40), prose(2, 8)
     typo = long.replace(long.split()[7], long.split()[7] + "x", 1)
