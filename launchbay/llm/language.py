@@ -4,8 +4,8 @@ Texts become TF-IDF vectors of their letter n-grams (one to three letters,
 hashed to a fixed number of dimensions).  Each language is described by a
 few cluster centroids, since prose, lists and shouting differ within one
 language.  A text gets the language of the centroid with the highest cosine.
-A text much farther from every centroid than training texts of its length
-were is rejected.
+A text much farther from every centroid than nearly all labelled texts of its
+length is rejected.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 DIMENSIONS = 4096
 TRAINING_TEXTS = 500
 CENTROIDS = 4
+CALIBRATION_TEXTS = 400
 
 
 def letter_table() -> np.ndarray:
@@ -90,11 +91,25 @@ def length_class(letters: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(letters + 1).astype(int), 31)
 
 
-def fit_languages(texts: list[str], languages: list[str], slack: float = 0.2) -> LanguageModel:
-    """Learn the centroids from labelled texts.
+def least_likeness(likeness: np.ndarray, size_of: np.ndarray, slack: float) -> np.ndarray:
+    """Least accepted similarity per length class: ``slack`` times the lowest half percent of known texts.
 
-    ``slack`` is the share of the lowest training similarity at a length
-    below which a text is rejected.
+    A length with few texts borrows from those around it.  Texts under 63
+    letters may be half as similar, since a few words say little.
+    """
+    floors = np.zeros(32)
+    for size in range(32 if len(likeness) else 0):
+        distance = np.abs(size_of - size)
+        reach = np.sort(distance)[min(CALIBRATION_TEXTS, len(distance)) - 1]
+        floors[size] = slack * np.quantile(likeness[distance <= reach], 0.005) * (0.5 if size < 6 else 1)
+    return floors
+
+
+def fit_languages(texts: list[str], languages: list[str], slack: float = 0.7) -> LanguageModel:
+    """Learn the centroids from four fifths of the labelled texts, and the least similarities from the rest.
+
+    ``slack`` is the share of the similarity of unlike but known texts of a
+    length below which a text is rejected.
     """
     is_letter = letter_table()
     parts = [ngram_counts(run, is_letter) for _, run in slabs(texts)]
@@ -102,19 +117,15 @@ def fit_languages(texts: list[str], languages: list[str], slack: float = 0.2) ->
         return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32),
                              [UNDETERMINED], np.zeros(32))
     counts, letters = np.vstack([c for c, _ in parts]), np.concatenate([n for _, n in parts])
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-    vectors, labels = unit(counts * idf), np.array(languages)
+    aside = (pd.Series(languages).groupby(languages).cumcount() % 5 == 4).to_numpy()
+    taught, labels = counts[~aside], np.array(languages)[~aside]
+    idf = np.log((1 + len(taught)) / (1 + (taught > 0).sum(axis=0))).astype(np.float32) + 0.1
+    vectors = unit(taught * idf)
     centres = {name: cluster(vectors[labels == name], CENTROIDS) for name in sorted(set(languages))}
     model = LanguageModel(idf, np.vstack(list(centres.values())).astype(np.float32),
                           [name for name, c in centres.items() for _ in c], np.zeros(32))
-    _, likeness = model.nearest(counts)
-    size_of = length_class(letters)
-    longest = size_of[letters > 0].max(initial=0)
-    lowest = likeness[(size_of == longest) & (letters > 0)].min(initial=1.0)
-    for size in range(31, -1, -1):  # shorter texts are less like their language
-        seen = likeness[(size_of == size) & (letters > 0)]
-        lowest = min(lowest, seen.min()) if len(seen) else lowest * (0.7 if size < longest else 1)
-        model.floors[size] = slack * lowest
+    known = aside & (letters > 0)
+    model.floors = least_likeness(model.nearest(counts[known])[1], length_class(letters[known]), slack)
     return model
 
 
