@@ -69,6 +69,12 @@ def test_near_duplicates_within_a_templated_crowd(documents, prose):
     assert sum(got[a] == got[b] for a, b in near) >= 0.95 * len(near)
 
 
+def test_middle_members_of_a_band_are_compared(spark):
+    bands = spark.createDataFrame([(i, 1) for i in range(6)], "id bigint, key bigint")
+    links = near_duplicates.linked_pairs(bands, lambda pairs: pairs.where("a = 2 and b = 3"))
+    assert [tuple(r) for r in links.collect()] == [(2, 3)]
+
+
 def test_lines(documents, prose):
     long, other = prose(1, 40), prose(2, 8)
     typo = long.replace(long.split()[7], long.split()[7] + "x", 1)
