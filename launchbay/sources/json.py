@@ -21,30 +21,3 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
-
-
-def ddl_of(dt: T.DataType) -> str:
-    """Upper-case SQL type text, struct fields as ``name: TYPE``."""
-    if isinstance(dt, T.StructType):
-        return "STRUCT<" + ", ".join(f"{f.name}: {ddl_of(f.dataType)}" for f in dt.fields) + ">"
-    if isinstance(dt, T.ArrayType):
-        return f"ARRAY<{ddl_of(dt.elementType)}>"
-    if isinstance(dt, T.MapType):
-        return f"MAP<{ddl_of(dt.keyType)}, {ddl_of(dt.valueType)}>"
-    return {
-        T.LongType: "BIGINT", T.IntegerType: "INT", T.DoubleType: "DOUBLE", T.StringType: "STRING",
-        T.BooleanType: "BOOLEAN", T.NullType: "STRING",
-    }.get(type(dt), dt.simpleString().upper())
-
-
-def infer_fields(spark: SparkSession, json_lines_path: str) -> DataFrame:
-    """One row per top-level key of landed JSON Lines records: ``field, data_type``.
-
-    Spark's JSON schema inference runs as a distributed job (each partition
-    infers, the results merge); only the merged schema, one entry per key,
-    comes back to the driver.
-    """
-    schema = read_json(spark, json_lines_path, multiline=False).schema
-    rows = [(f.name, ddl_of(f.dataType)) for f in schema.fields if f.name != "_corrupt_record"]
-    out = T.StructType([T.StructField("field", T.StringType()), T.StructField("data_type", T.StringType())])
-    return spark.createDataFrame(rows, out)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from launchbay.operators.lookup import join_spread
 from launchbay.operators.snapshots import snapshot_changes
-from launchbay.plans import loading, publishing
+from launchbay.plans import ingest, loading, publishing
 from launchbay.sources import responses
 from tests.conftest import bag
 
@@ -55,3 +55,12 @@ def test_lines_of_one_month_are_spread(spark):
     asked = spark.createDataFrame([(1, 2020, 5), (2, 2020, 5), (3, 2021, 5)], "request_id int, year int, month int")
     joined = join_spread(asked, lines.union(lines), ["year", "month"])
     assert joined.groupBy("request_id").count().orderBy("request_id").collect() == [(1, 4000), (2, 4000)]
+
+
+def test_stale_check_ignores_the_session_time_zone(spark, small):
+    want = bag(ingest.stale_landing_check(spark, small).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert bag(ingest.stale_landing_check(spark, small).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -46,7 +46,7 @@ def test_json_lands_as_fetched(spark):
         '[{"a": 5.0, "b": {}}, 3]', '{"name": "x", "name": "y",\n "c": []}', '[{"a":1}] and <html>', '{"a":1}{"b":2}', "1],[2",
         "{'a':1}", "null", "12", '"[1]"', "", None])
     assert outcomes == ["ok"] * 2 + ["not_json"] * 4 + ["not_records"] * 3 + ["not_json"] * 2
-    assert records == ['{"a":5.0,"b":{}}', '{"name":"x","name":"y","c":[]}']
+    assert records == ['{"a": 5.0, "b": {}}', '{"name": "x", "name": "y",  "c": []}']
     assert responses.record_fields(responses.raw_records(seen)).where("name = 'y'").count() == 1
 
 
@@ -68,3 +68,19 @@ def test_answers_are_stored_landed_and_logged(spark, scratch):
         (1, "ok", 19, 2), (2, "not_json", 6, 0), (3, "transport", None, 0), (4, "ok", 2, 1), (5, "http", 2, 0),
         (6, "not_records", 1, 0), (7, "ok", 2, 0)}
     assert spark.read.parquet(f"{scratch}/responses-*").count() == 7
+
+
+def test_numbers_land_with_all_digits(spark, scratch):
+    # made up for the test
+    body = '[{"a": 12345678901234567890.123456789, "b": 1e3, "c": -0.10, "s": "a\\\\ } ] \\" 東"},\r\n [1], {"d": ' + "9" * 5000 + "}]"
+    fetched = spark.createDataFrame([(7, 1, 200, None, body)], "response_id bigint, endpoint_id bigint, status int, error string, body string")
+    endpoints = spark.createDataFrame([(1, True)], "endpoint_id bigint, active boolean")
+    landed_at = ingest.land(spark, fetched, endpoints, scratch)["raw"]
+    got = [(r.position, r.record) for r in ingest.read_landed(spark, landed_at).orderBy("position").collect()]
+    assert got == [(0, body[1 : body.index("},") + 1]), (2, '{"d": ' + "9" * 5000 + "}")]
+
+
+def test_odd_bodies(spark):
+    # made up for the test
+    bodies = ["[1,]", "[,1]", "[1 2]", "[{}", '{"a": NaN}', "[" * 100_000, " [ ] ", '[{"a": "\n"}]', "\ufeff[]", "[]]", "{} "]
+    assert landed(spark, bodies)[0] == ["not_json"] * 6 + ["ok"] + ["not_json"] * 3 + ["ok"]
