@@ -51,10 +51,17 @@ def test_reconciliation_covers_both_sides(spark, small):
 
 
 def test_lines_of_one_month_are_spread(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     lines = spark.range(2000).selectExpr("2020 AS year", "5 AS month", "id AS line")
     asked = spark.createDataFrame([(1, 2020, 5), (2, 2020, 5), (3, 2021, 5)], "request_id int, year int, month int")
-    joined = join_spread(asked, lines.union(lines), ["year", "month"])
+    lines = lines.union(spark.sql("SELECT 2022 AS year, 1 AS month, 7 AS line"))
+    joined = join_spread(asked, lines.union(lines), ["year", "month"], part_lines=500)
+    tasks = joined.where("request_id = 1").select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 1
     assert joined.groupBy("request_id").count().orderBy("request_id").collect() == [(1, 4000), (2, 4000)]
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset("spark.sql.adaptive.enabled")
 
 
 def test_stale_check_ignores_the_session_time_zone(spark, small):

@@ -84,3 +84,18 @@ def test_odd_bodies(spark):
     # made up for the test
     bodies = ["[1,]", "[,1]", "[1 2]", "[{}", '{"a": NaN}', "[" * 100_000, " [ ] ", '[{"a": "\n"}]', "\ufeff[]", "[]]", "{} "]
     assert landed(spark, bodies)[0] == ["not_json"] * 6 + ["ok"] + ["not_json"] * 3 + ["ok"]
+
+
+def test_responses_are_handed_on_by_size():
+    asked = []
+
+    def answers():
+        for i in range(6):
+            asked.append(i)
+            yield (i, 1, "", None, 200, None, "x" * 40 if i != 4 else None, 1)
+
+    sizes = []
+    for rows in http.by_size(answers(), most_chars=100):
+        sizes.append(len(rows))
+        assert len(asked) == sum(sizes)  # nothing is fetched ahead
+    assert sizes == [3, 3]

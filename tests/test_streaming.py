@@ -44,31 +44,42 @@ def _feed(spark, parts, scratch, build, redeliver=None):
     return spark.read.schema(out.schema).parquet(f"{scratch}/out")
 
 
-def test_dialog_stream_equals_replay(spark, small, scratch):
-    msgs = read_table(spark, small, "chat_messages")
-    lines = read_table(spark, small, "flight_text")
-    availability = lookup.period_availability(lines).cache()
+def test_dialog_stream_equals_replay(spark, small, scratch, monkeypatch):
+    msgs, lines = read_table(spark, small, "chat_messages"), read_table(spark, small, "flight_text")
     ids = sorted(r[0] for r in msgs.select("update_id").distinct().collect())
     parts = _parts(msgs, "update_id", [ids[len(ids) // 3], ids[2 * len(ids) // 3]])
-    got = _feed(spark, parts, scratch, lambda s: dialog.dialog_with_card_counts(s, availability),
-                redeliver=parts[0])
-    want = replay.replay_dialog(batch_dedupe(msgs), availability)
+    parts[0].limit(0).write.parquet(f"{scratch}/source")
+    stream = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/source")
+    make_cards, calls = replay.period_cards, []
+
+    def dying(*args):
+        """Fail once, after the replies of a batch are written."""
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("made up for the test")
+        return make_cards(*args)
+
+    monkeypatch.setattr(replay, "period_cards", dying)
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        if i == 2:  # redelivered
+            parts[0].coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        try:
+            dialog.run_dialog(stream, lines, f"{scratch}/out", f"{scratch}/checkpoint")
+        except StreamingQueryException:
+            dialog.run_dialog(stream, lines, f"{scratch}/out", f"{scratch}/checkpoint")
+    availability = lookup.period_availability(lines)
+    replies = replay.replay_dialog(batch_dedupe(msgs), availability)
     counts = availability.select("year", "month", "launches")
-    want = want.join(counts, ["year", "month"], "left").select(
+    want = replies.join(counts, ["year", "month"], "left").select(
         *replay.REPLY_COLUMNS,
         F.when(F.col("reply") == "results", F.col("launches")).otherwise(0).cast("bigint").alias("cards"))
-    assert bag(got.collect()) == bag(want.collect())
-
-
-def test_dialog_stream_cards(spark, small, scratch):
-    msgs = read_table(spark, small, "chat_messages")
-    lines = read_table(spark, small, "flight_text")
-    availability = lookup.period_availability(lines).cache()
-    ids = sorted(r[0] for r in msgs.select("update_id").distinct().collect())
-    parts = _parts(msgs, "update_id", [ids[len(ids) // 2]])
-    got = _feed(spark, parts, scratch, lambda s: dialog.dialog_cards(s, availability, lines))
-    want = replay.dialog_cards(replay.replay_dialog(batch_dedupe(msgs), availability), lines)
-    assert bag(got.collect()) == bag(want.collect())
+    assert len(calls) > 3 and bag(batches.read_batches(spark, f"{scratch}/out/replies", dialog.REPLIES).collect()) == bag(want.collect())
+    cards = batches.read_batches(spark, f"{scratch}/out/cards", dialog.CARDS)
+    assert bag(cards.collect()) == bag(replay.dialog_cards(replies, lines).collect())
+    states = spark.read.parquet(f"{scratch}/out/open_chats")
+    last = states.agg(F.max("batch_id")).first()[0]
+    assert bag(states.where(F.col("batch_id") == last).drop("batch_id").collect()) == bag(replay.open_chats(replies).collect())
 
 
 def test_dedupe_stream_keeps_late_and_drops_copies(spark, small, scratch):
