@@ -24,14 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from launchbay.llm.tallies import bitmap, may_hold
 from launchbay.llm.text_hashing import RangeHash, mix, slabs
 from launchbay.session import read_table, run_dir
 
 MOST_WORDS = 5
 LEAST_COUNT = 100
 PER_LANGUAGE = 2000
-# Bits of the hash that place a frequent pair in the bitmap: 2 ** 27 bits are 16 MB.
-BITMAP_BITS = 27
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t", b"abcdefghijklmnopqrstuvwxyz ")
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -87,13 +86,7 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     """Bitmap in which every pair of words with at least ``least`` occurrences has its bit set."""
     pairs = texts.mapInArrow(count_pairs, "pair bigint, seen bigint").groupBy("pair").agg(F.sum("seen").alias("seen"))
-    place = F.shiftrightunsigned("pair", 64 - BITMAP_BITS)
-    page = pairs.where(F.col("seen") >= least).groupBy(F.floor(place / 32768).alias("page")).agg(
-        F.bitmap_construct_agg(F.pmod(place, F.lit(32768))).alias("bits"))
-    pages = np.zeros((1 << BITMAP_BITS >> 15, 4096), np.uint8)  # of 32,768 bits each
-    for row in page.collect():
-        pages[row["page"]] = np.frombuffer(row["bits"], np.uint8)
-    return pages.ravel()
+    return bitmap(pairs.where(F.col("seen") >= least).select("pair"))
 
 
 def longest_runs(texts: DataFrame, least: int) -> DataFrame:
@@ -101,7 +94,7 @@ def longest_runs(texts: DataFrame, least: int) -> DataFrame:
 
     A run has at most five words and ends with its piece or before a rare pair.
     """
-    bitmap = frequent_pairs(texts, least)
+    frequent = frequent_pairs(texts, least)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,9 +103,8 @@ def longest_runs(texts: DataFrame, least: int) -> DataFrame:
                 if not n:
                     continue
                 first, pair = words.pairs(salt)
-                place = (pair >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
                 goes_on = np.zeros(n + MOST_WORDS, bool)
-                goes_on[first] = bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1
+                goes_on[first] = may_hold(frequent, pair)
                 length, going = np.ones(n, np.int64), np.ones(n, bool)
                 for i in range(MOST_WORDS - 1):
                     going &= goes_on[i : n + i]

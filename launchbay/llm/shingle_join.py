@@ -1,9 +1,9 @@
 """Documents whose sets of three-word shingles are nearly equal, joined exactly.
 
-Two sets of Jaccard similarity 0.9 differ so little that each has one of its
-rarest tenth of shingles in common with the other.  Documents therefore meet
-under their rare shingles, and signature trees tell which of those that meet
-can be similar enough; these are verified on their whole texts.
+Two sets of Jaccard similarity 0.9 differ so little that the rarest tenths of
+their shingles overlap.  Documents therefore meet under their rare shingles,
+and signature trees tell which of those that meet can be similar enough.
+Pairs that meet as often as similar sets must are verified on whole texts.
 
 A shingle with very many documents marks a crowd of copies.  Its documents are
 first compared with one of them, which links nearly all; the trees then skip
@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from launchbay.llm.components import connected_groups
 from launchbay.llm.signature_trees import WORDS, bitmaps, close_pairs
-from launchbay.llm.tallies import bucket_counts
+from launchbay.llm.tallies import bucket_counts, rows_named
 from launchbay.llm.text_hashing import RangeHash, hash_shingles, slabs
 from launchbay.session import read_table, shared_dir
 
 SHINGLE = 3
 PERCENT = 90
-COUNT_BITS = 20
+COUNT_BITS = 18
 # Documents under one shingle from which on they are first compared with one of them.
 CROWD = 32
 CELL = 2048
@@ -97,8 +97,19 @@ def similar(a: Column, b: Column) -> Column:
     return udf(a, b)
 
 
+def meets_enough(times: Column) -> Column:
+    """Whether sets of sizes ``n_a`` and ``n_b`` with so many common rare shingles can be similar.
+
+    Of the two rare tenths, take the one that ends first in the order of
+    rarity.  Its shingles that both sets have are in the other tenth too, so
+    all that are missing there count against the overlap.
+    """
+    overlap = F.expr(f"ceil({PERCENT} * (n_a + n_b) / {100 + PERCENT})")
+    return times >= F.least(overlap - F.expr("n_a - (n_a div 10 + 1)"), overlap - F.expr("n_b - (n_b div 10 + 1)"))
+
+
 def tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs ``(a, b)`` of ids from rows sorted by group; a group may span batches."""
+    """Candidate pairs of ids with their sizes from rows sorted by group; a group may span batches."""
     held: list[pa.RecordBatch] = []
 
     def walk(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -107,7 +118,8 @@ def tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(-1, WORDS)
         for x, y in close_pairs(group, size, bits, part, PERCENT):
             if len(x):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[x], ids[y])), pa.array(np.maximum(ids[x], ids[y]))], ["a", "b"])
+                x, y = np.where(ids[x] < ids[y], (x, y), (y, x))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[x], ids[y], size[x], size[y])], ["a", "b", "n_a", "n_b"])
 
     for batch in batches:
         if not len(batch):
@@ -150,7 +162,8 @@ def candidate_pairs(sets: DataFrame, meetings: DataFrame, parts: DataFrame) -> D
         F.when(F.col("visits"), F.transform(every, lambda i: i * cells + visit)).otherwise(F.array().cast("array<bigint>"))))
     rows = apart.select("token", "id", "part", F.explode(at).alias("cell")).join(sets.select("id", "n", "bits"), "id")
     ordered = rows.repartition("token", "cell").sortWithinPartitions("token", "cell", "part", "n")
-    return ordered.mapInArrow(tree_pairs, "a bigint, b bigint").distinct()
+    found = ordered.mapInArrow(tree_pairs, "a bigint, b bigint, n_a bigint, n_b bigint")
+    return found.groupBy("a", "b", "n_a", "n_b").count().where(meets_enough(F.col("count"))).select("a", "b")
 
 
 def shingle_components(documents: DataFrame) -> DataFrame:
@@ -170,15 +183,19 @@ def shingle_components(documents: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "n", "rare", "bits")).alias("s")).select(F.col("s.doc_id").alias("id"), "s.n", "s.rare", "s.bits", "digest").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        left = texts.join(pairs, texts["doc_id"] == pairs["a"]).select("a", "b", F.col("text").alias("text_a"))
-        both = texts.join(left, texts["doc_id"] == left["b"]).select("a", "b", "text_a", F.col("text").alias("text_b"))
+        pairs = pairs.checkpoint()
+        paired = rows_named(texts, "doc_id", pairs.select(F.explode(F.array("a", "b"))))
+        left = paired.join(pairs, paired["doc_id"] == pairs["a"]).select("a", "b", F.col("text").alias("text_a"))
+        both = paired.join(left, paired["doc_id"] == left["b"]).select("a", "b", "text_a", F.col("text").alias("text_b"))
         return both.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
 
-    keys = sets.select("id", F.explode("rare").alias("token"))
-    shared = keys.groupBy("token").agg(F.count("*").alias("docs"), F.min("id").alias("first")).where("docs > 1")
+    keys = sets.select("id", "n", F.explode("rare").alias("token"))
+    shared = keys.groupBy("token").agg(F.count("*").alias("docs"), F.min(F.struct("id", "n")).alias("first")).where("docs > 1")
     meetings = keys.join(shared, "token").checkpoint()
-    crowds = meetings.where((F.col("docs") > CROWD) & (F.col("id") != F.col("first"))).select(F.col("first").alias("a"), F.col("id").alias("b"))
-    near_first = linked(crowds.distinct()).checkpoint()
+    crowds = meetings.where((F.col("docs") > CROWD) & (F.col("id") != F.col("first.id"))).groupBy(
+        F.col("first.id").alias("a"), F.col("id").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b")).count()
+    # a crowd's shingles may have different first documents, so half of the meetings are enough to try a pair
+    near_first = linked(crowds.where(meets_enough(2 * F.col("count"))).select("a", "b")).checkpoint()
     parts = connected_groups(near_first).select(F.col("node").alias("id"), F.col("group").alias("part"))
     links = near_first.unionByName(linked(candidate_pairs(sets, meetings.select("token", "id"), parts)))
     groups = connected_groups(links).withColumnRenamed("node", "id")

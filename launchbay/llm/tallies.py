@@ -1,4 +1,4 @@
-"""Count hashed items of a whole table in a table of fixed size."""
+"""Summaries of fixed size of a whole table's hashed items: how often they occur, and which there are."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from launchbay.llm.text_hashing import slabs
 
 PIECE = 1 << 12
+# Bits of the hash that place an item in a bitmap: 2 ** 27 bits are 16 MB.
+BITMAP_BITS = 27
+PAGE_BITS = 15
 
 
 def bucket_counts(texts: DataFrame, hashes: Callable[[list[str]], np.ndarray], bits: int) -> np.ndarray:
@@ -40,3 +44,35 @@ def bucket_counts(texts: DataFrame, hashes: Callable[[list[str]], np.ndarray], b
     for row in texts.mapInPandas(count, schema).groupBy("piece").applyInPandas(add, schema).collect():
         total[row["piece"]] = np.frombuffer(row["seen"], np.int64)
     return total.ravel()
+
+
+def bitmap(items: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of every 64-bit hash in the only column of ``items`` set."""
+    place = F.shiftrightunsigned(items.columns[0], 64 - BITMAP_BITS)
+    pages = items.groupBy(F.shiftright(place, PAGE_BITS).alias("page")).agg(
+        F.bitmap_construct_agg(F.pmod(place, F.lit(1 << PAGE_BITS))).alias("bits"))
+    out = np.zeros((1 << BITMAP_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
+    for row in pages.collect():
+        out[row["page"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether hashes may be in the bitmap; always true for those that are."""
+    place = (hashes.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def rows_named(rows: DataFrame, key: str, names: DataFrame) -> DataFrame:
+    """Rows whose key is in the only column of ``names``, and a few others.
+
+    A bitmap of fixed size sorts out most of the other rows before they are
+    shuffled for a join.
+    """
+    bits = bitmap(names.select(F.xxhash64(names.columns[0])))
+
+    @F.pandas_udf("boolean")
+    def named(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(bits, hashes.to_numpy()))
+
+    return rows.where(named(F.xxhash64(key)))
