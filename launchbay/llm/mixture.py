@@ -9,6 +9,8 @@ Spark's own operations.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     ``cells`` has the marginals' columns and ``tokens``; each target has its
     marginal's column and ``target``.  Cells without a target get no weight.
     Targets that contradict each other never agree; the fit then ends after
-    100 rounds with the last marginal met.
+    100 rounds with the last marginal met, and says so in a warning.
     """
     shared_dir(cells.sparkSession)
     now = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
@@ -63,6 +65,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         now = now.drop("before")
         if moved is None or moved < tolerance:
             break
+    else:
+        warnings.warn(f"the targets contradict each other: weights still move by {moved:.2g} a round", stacklevel=2)
     return now.select(*cells.columns, "weight")
 
 
@@ -86,7 +90,8 @@ def sample_mixture(documents: DataFrame, power: float = FLATTENING, budget: floa
 
     Null sources and languages are groups of their own.  Documents without
     text have no tokens and are never drawn.  The draw hashes the id, so a
-    rerun draws the same documents.
+    rerun draws the same documents, and repeated rows are drawn together.  A
+    ``probability`` that the documents have already is replaced.
     """
     keys = {
         "_source": F.coalesce(F.col("source").cast("string"), F.lit("")),
@@ -101,7 +106,7 @@ def sample_mixture(documents: DataFrame, power: float = FLATTENING, budget: floa
     return (
         keyed.join(weighted.select(*keys, F.col("probability").alias("_probability")), list(keys))
         .where((chance < F.col("_probability")) & (F.length("text") > 0))
-        .select(*documents.columns, F.col("_probability").alias("probability"))
+        .select(*(c for c in documents.columns if c != "probability"), F.col("_probability").alias("probability"))
     )
 
 

@@ -16,11 +16,12 @@ def sample_per_label(rows: DataFrame, key: str, label: str, per_label: int) -> D
 
     A label's rows are first thinned to a few times the limit by their share
     of the hash range, so the ranking that follows is small however many rows
-    a label has.
+    a label has.  Only the thinned rows are shuffled: the labels' sizes, one
+    row per label, are sent to the rows.
     """
     labelled = rows.where(F.col(label).isNotNull()).select(key, label)
     sizes = labelled.groupBy(label).agg(F.count("*").alias("_n"))
-    thinned = labelled.join(sizes, label).where(F.pmod(F.xxhash64(key), F.col("_n")) < 4 * per_label)
+    thinned = labelled.join(F.broadcast(sizes), label).where(F.pmod(F.xxhash64(key), F.col("_n")) < 4 * per_label)
     order = Window.partitionBy(label).orderBy(F.xxhash64(key, F.lit(1)), key)
     return thinned.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).select(key, label)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,9 +18,26 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary's rank file splits text into pieces before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space as the pieces above mean it, in runs that are too long for their look-ahead.
+LONG_SPACE = re.compile("[\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 BLOCK = 1024
 
 
+def long_runs(text: str) -> Iterator[tuple[bool, str]]:
+    """Cut a text around very long runs of white space, where pieces end anyway: whether a part is such a run, and the part.
+
+    The last character of a run belongs to the text that follows it.
+    """
+    at = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        yield False, text[at : run.start()]
+        yield True, text[run.start() : end]
+        at = end
+    yield False, text[at:]
+
+
 def token_count(text: Column, vocabulary: bytes) -> Column:
     """Number of tokens of a text column under a byte-pair rank file's content; null texts have none."""
 
@@ -28,9 +46,12 @@ def token_count(text: Column, vocabulary: bytes) -> Column:
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        encode = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encode, encode_run = (
+            tiktoken.Encoding("ranks", pat_str=pieces, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for pieces in (PIECES, r"\s+"))
         for batch in batches:
-            yield pd.Series([len(encode(t)) if isinstance(t, str) else 0 for t in batch], dtype="int64")
+            yield pd.Series([sum(len(encode_run(part) if is_run else encode(part)) for is_run, part in long_runs(t))
+                             if isinstance(t, str) else 0 for t in batch], dtype="int64")
 
     return udf(text)
 

@@ -62,15 +62,22 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     hosts = outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
     hosts = hosts.withColumns({k: v for k, v in host_levels(F.col("host")).items() if k != "host"})
 
+    # hosts differ, so even many pages of one say only so much about its neighbours
+    hosts = hosts.withColumn("w_host", F.col("n") * PRIOR_PAGES / (F.col("n") + PRIOR_PAGES)).withColumn(
+        "g_host", F.when(F.col("n") > 0, F.col("w_host") * F.col("k") / F.col("n")).otherwise(0.0))
+
     def totals(*keys: str) -> DataFrame:
         name = keys[0] if keys else "all"
-        return hosts.groupBy(*keys).agg(F.sum("n").alias(f"n_{name}"), F.sum("k").alias(f"k_{name}"))
+        return hosts.groupBy(*keys).agg(F.sum("w_host").alias(f"w_{name}"), F.sum("g_host").alias(f"g_{name}"))
 
     known = hosts.join(totals("domain"), "domain").join(totals("suffix"), "suffix")
-    rate = totals().select((F.col("k_all") + 1) / (F.col("n_all") + 2)).scalar()
-    for level in ("_suffix", "_domain", ""):
-        pages = F.col(f"n{level}") + PRIOR_PAGES
-        rate = (F.col(f"k{level}") + PRIOR_PAGES * rate) / pages
+    w_all, g_all = (totals().select(c).scalar() for c in ("w_all", "g_all"))
+    # each level adds the pages that the level below doesn't have, so every page counts once
+    rate = (g_all - F.col("g_suffix") + 1) / (w_all - F.col("w_suffix") + 2)
+    for level, below in (("suffix", "domain"), ("domain", "host")):
+        w, g = (F.col(f"{c}_{level}") - F.col(f"{c}_{below}") for c in "wg")
+        rate = (g + PRIOR_PAGES * rate) / (w + PRIOR_PAGES)
+    rate = (F.col("k") + PRIOR_PAGES * rate) / (F.col("n") + PRIOR_PAGES)
     doubt = F.sqrt(rate * (1 - rate) / (F.col("n") + PRIOR_PAGES + 1))
     return known.select("host", rate.alias("rate"), F.least(rate + DEVIATIONS * doubt, F.lit(1.0)).alias("upper"))
 
@@ -86,12 +93,13 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: list[tuple[str, str, s
     judged = pages.withColumns({"host": host, "path": path}).withColumn(
         "_fit", fitting_rule(F.col("host"), F.col("path"), RULES if rules is None else rules))
     good = F.when(F.col("_fit").isNotNull(), (F.col("_fit.verdict") == ALLOW).cast("int"))
-    known = reputations(judged.select("host", good.alias("good")))
-    by_host = F.when(F.col("upper") < threshold, BLOCK).otherwise(ALLOW)
+    known = reputations(judged.select("host", good.alias("good"))).select(
+        "host", F.col("rate").alias("_rate"), F.col("upper").alias("_upper"))
+    by_host = F.when(F.col("_upper") < threshold, BLOCK).otherwise(ALLOW)
     return (
         judged.join(known, "host", "left")
-        .withColumns({"rule": F.col("_fit.rule"), "verdict": F.coalesce("_fit.verdict", by_host), "reputation": F.col("rate")})
-        .drop("_fit", "rate", "upper")
+        .withColumns({"rule": F.col("_fit.rule"), "verdict": F.coalesce("_fit.verdict", by_host), "reputation": F.col("_rate")})
+        .drop("_fit", "_rate", "_upper")
     )
 
 

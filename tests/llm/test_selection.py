@@ -14,7 +14,7 @@ def test_url_parts_and_rules(spark):
     urls = ["http://A.Example.ORG/es/1?q", "x://example.org/en/1", "http://example.org#/es/", "https://b.com/fr/", "c.com/fr/",
             None, "http://notexample.org/es/", "http://É.net/de/?a://b.com/fr/", "http://org/a\nb#c"]
     pages = spark.createDataFrame([(i, u, "r") for i, u in enumerate(urls)], "page_id int, url string, rate string")
-    got = {r.page_id: (r.host, r.path, r.rule) for r in url_reputation.judge_urls(pages.drop("rate")).collect()}
+    got = {r.page_id: (r.host, r.path, r.rule) for r in url_reputation.judge_urls(pages).collect()}
     assert got == {
         0: ("a.example.org", "/es/1", "example.org/es/"), 1: ("example.org", "/en/1", "example.org/en/1"),
         2: ("example.org", "", None), 3: ("b.com", "/fr/", "com/fr/"), 4: ("", "", None), 5: ("", "", None),
@@ -28,6 +28,14 @@ def test_host_reputation_is_shrunk(spark):
     assert known["bad.a.x"].rate < known["new.a.x"].rate < known["else.y"].rate < known["one.b.x"].rate < known["good.b.x"].rate
 
 
+def test_pages_count_once(spark):
+    rows = [("only.here.x", 0)] * 5 + [("good.b.y", 1)] * 5
+    known = {r.host: r for r in url_reputation.reputations(spark.createDataFrame(rows, "host string, good int")).collect()}
+    # the other host's five good pages count for 10 / 3; then come its own five bad ones
+    prior = (10 / 3 + 1) / (10 / 3 + 2)
+    assert abs(known["only.here.x"].rate - 10 * prior / 15) < 1e-9 and known["only.here.x"].upper > 0.5
+
+
 def test_leaked_items(spark, documents, prose):
     items = [prose(i, 30) + ". " + prose(100 + i, 8) + "." for i in range(70)] + ["too short", None]
     table = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
@@ -55,6 +63,20 @@ def test_token_count(documents):
     assert [r.n for r in counted.orderBy("doc_id").collect()] == [0, 0, 2, 1]
 
 
+def test_long_white_space_is_counted(documents):
+    """Runs are cut where pieces end, so the count is that of the whole text."""
+    import tiktoken
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_lengths.VOCABULARY_FILE), "rb") as f:
+        vocabulary = f.read()
+    ranks = {token_lengths.base64.b64decode(t): int(r) for t, r in map(bytes.split, vocabulary.splitlines())}
+    whole = tiktoken.Encoding("x", pat_str=token_lengths.PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    texts = [f"a{' ' * 12_000}b", "\n" * 11_000, f" {' ' * 10_000}\n!{' ' * 9_999}\u3000 c", f"x{' ' * 30_000}\nnew"]
+    counted = documents([*texts, "a" + " " * 1_500_000 + "b"]).select("doc_id", token_lengths.token_count(F.col("text"), vocabulary).alias("n"))
+    got = [r.n for r in counted.orderBy("doc_id").collect()]
+    assert got[:-1] == [len(whole(t)) for t in texts] and got[-1] > 1000
+
+
 def test_raking_meets_all_targets(spark):
     cells = spark.createDataFrame([(a, b, 10 + 50 * (a == "x") * (b == "u")) for a in "xyz" for b in "uv"], "a string, b string, tokens bigint")
     targets = {"a": spark.createDataFrame([("x", 0.2), ("y", 0.3), ("z", 0.5)], "a string, target double"),
@@ -73,6 +95,8 @@ def test_mixture_of_odd_tables(documents):
     ids = sorted(r.doc_id for r in drawn.collect())
     assert ids == sorted(r.doc_id for r in mixture.sample_mixture(table).collect()) and {i % 4 for i in ids} == {0, 3}
     assert mixture.sample_mixture(documents([])).count() == 0
+    again = mixture.sample_mixture(drawn)  # which has a probability already
+    assert again.columns == drawn.columns and again.count() > 0
 
 
 def test_pipeline_keeps_columns(spark, small):
