@@ -23,7 +23,11 @@ from launchbay.session import read_table
 BUCKET_BITS = 20
 BEGINNINGS = (5, 6, 7, 8)  # bytes
 TRAINING_TEXTS = 3000
-MAX_TERMS = 512
+# Chi-square from which a term, or the company of two terms, goes with the label.
+TELLING = 12.0
+TELLING_PAIR = 40.0
+# The commonest terms of the sample, among which telling pairs are searched.
+PAIRED_TERMS = 2048
 FACTORS = 4
 
 
@@ -64,16 +68,31 @@ def margin(x: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray)
     return bias + x @ weights + 0.5 * ((x @ factors) ** 2 - x @ factors**2).sum(axis=1)
 
 
-def telling_terms(owner: np.ndarray, bucket: np.ndarray, toxic: np.ndarray, least: float = 12.0) -> np.ndarray:
-    """Buckets whose presence goes with the label: chi-square of ``least`` or more, strongest first."""
+def telling_terms(owner: np.ndarray, bucket: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Buckets whose presence goes with the label, alone or together with another's."""
     n, size = len(toxic), 1 << BUCKET_BITS
     seen = np.bincount(bucket, minlength=size)
     bad = np.bincount(bucket[toxic[owner] == 1], minlength=size)
     rate = toxic.mean()
     spread = np.maximum(seen * rate * (1 - rate) * (1 - seen / n), 1e-9)
-    strength = np.where(seen >= 3, (bad - seen * rate) ** 2 / spread, 0)
-    order = np.argsort(-strength, kind="stable")[:MAX_TERMS]
-    return order[strength[order] >= least]
+    alone = np.flatnonzero((seen >= 3) & ((bad - seen * rate) ** 2 >= TELLING * spread))
+    common = np.argsort(-seen, kind="stable")[:PAIRED_TERMS]
+    return np.union1d(alone, common[telling_company(owner, bucket, toxic, common)])
+
+
+def telling_company(owner: np.ndarray, bucket: np.ndarray, toxic: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which of the ``common`` terms make another clearly more, or clearly less, toxic than either is alone."""
+    column = np.full(1 << BUCKET_BITS, -1, np.int32)
+    column[common] = np.arange(len(common))
+    term = column[bucket]
+    x = np.zeros((len(toxic), len(common)), np.float32)
+    x[owner[term >= 0], term[term >= 0]] = 1
+    both, bad = x.T @ x, x.T @ (x * toxic[:, None])
+    alone = np.diag(bad) / np.maximum(np.diag(both), 1)
+    high, low = np.maximum(alone[:, None], alone), np.minimum(alone[:, None], alone)
+    expected = both * np.clip(np.clip(bad / np.maximum(both, 1), low, high), 0.02, 0.98)
+    spread = np.maximum(expected * (1 - expected / np.maximum(both, 1)), 1e-9)
+    return ((both >= 3) & ((bad - expected) ** 2 >= TELLING_PAIR * spread)).any(axis=1)
 
 
 def fit_toxicity(texts: list[str], toxic: list[int], base_rate: float | None = None,

@@ -57,3 +57,18 @@ def test_toxicity_of_odd_texts(documents):
     scores = [r.s for r in rows.orderBy("doc_id").collect()]
     assert scores[0] == scores[1] and scores[2] > scores[0] and all(0 <= s <= 1 for s in scores)
     assert toxicity.fit_toxicity([], []).score(["any"])[0] < 0.5
+
+
+def test_toxicity_learns_pairs_that_say_nothing_alone():
+    rng = random.Random(4)
+
+    def text():
+        """Made up for the test: toxic if both of two words are there, or neither."""
+        first, second = rng.random() < 0.5, rng.random() < 0.5
+        words = [f"word{rng.randrange(60)}" for _ in range(20)] + ["alpha"] * first + ["bravo"] * second
+        return " ".join(rng.sample(words, len(words))), int(first == second)
+
+    rows = [text() for _ in range(1500)]
+    model = toxicity.fit_toxicity([t for t, _ in rows[:1000]], [label for _, label in rows[:1000]])
+    scores = model.score([t for t, _ in rows[1000:]])
+    assert sum((s >= 0.5) == label for s, (_, label) in zip(scores, rows[1000:], strict=True)) > 475
