@@ -37,6 +37,22 @@ def merge_snapshot(target: DataFrame, snapshot: DataFrame) -> DataFrame:
     return latest_per_id(target.unionByName(current_columns(snapshot)))
 
 
+def split_documents(docs: DataFrame) -> dict[str, DataFrame]:
+    """Launch documents, one per id, as plain tables linked by ``id``.
+
+    ``launches`` has every field outside the lists, with nested links as
+    columns; ``payloads``, ``crew`` and ``failures`` a row per element of their
+    list, NULL elements included, at its ``position`` from 0.
+    """
+    plain = [c for c in docs.columns if c not in ("links", "payloads", "crew", "failures")]
+    links = {"webcast": "links.webcast", "youtube_id": "links.youtube_id", "article": "links.article", "wikipedia": "links.wikipedia",
+             "patch_small": "links.patch.small", "patch_large": "links.patch.large"}
+    members = {name: docs.select("id", F.posexplode(name).alias("position", "member")) for name in ("payloads", "crew")}
+    failures = docs.select("id", F.posexplode("failures").alias("position", "failure")).select(
+        "id", "position", *(F.col(f"failure.{c}").alias(c) for c in ("time", "altitude", "reason")))
+    return {"launches": docs.select(*plain, *(F.col(c).alias(name) for name, c in links.items())), **members, "failures": failures}
+
+
 def snapshot_changes(docs: DataFrame) -> DataFrame:
     """Snapshots of a launch whose date, outcome or webcast differs from the snapshot before.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchbay.operators.matching import repaired_lines
 from launchbay.operators.transform import to_text
 from launchbay.sources import csv
 from launchbay.session import read_table, run_dir
@@ -48,3 +49,15 @@ def export_csv_many_files(spark: SparkSession, base_dir: str, out_dir: str | Non
     target = f"{out_dir or run_dir(spark, 'export')}/launches"
     csv.export_csv_folder(read_table(spark, base_dir, "flight_text"), target, num_files)
     return csv.read_csv(spark, target).withColumn("file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+
+
+def repair_published_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill missing dates and outcomes of the published lines from the launch documents, and publish all lines again.
+
+    Returns the lines that changed, with what was filled.
+    """
+    out_dir = out_dir or run_dir(spark, "repair")
+    repaired_lines(read_table(spark, base_dir, "flight_text"), read_table(spark, base_dir, "launch_docs")).write.parquet(f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    csv.export_csv_folder(lines.drop("repaired"), f"{out_dir}/launches")
+    return lines.where(F.size("repaired") > 0)

@@ -231,3 +231,42 @@ DIALOG_STREAM = f"""
 SELECT d.*, CAST(CASE WHEN d.reply = 'results' THEN coalesce(a.launches, 0) ELSE 0 END AS BIGINT) AS cards
 FROM ({DIALOG_REPLAY}) d LEFT JOIN ({_AVAILABILITY}) a ON a.year = d.year AND a.month = d.month
 """
+
+_CURRENT = "SELECT * FROM launch_docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1"
+
+LAUNCH_RELATIONS = f"""
+WITH d AS ({_CURRENT})
+SELECT id, 'payload' AS relation, CAST(generate_subscripts(payloads, 1) - 1 AS INT) AS position, unnest(payloads) AS member,
+  CAST(NULL AS INT) AS time, CAST(NULL AS INT) AS altitude, CAST(NULL AS VARCHAR) AS reason FROM d
+UNION ALL SELECT id, 'crew', CAST(generate_subscripts(crew, 1) - 1 AS INT), unnest(crew), NULL, NULL, NULL FROM d
+UNION ALL SELECT id, 'failure', position, NULL, f.time, f.altitude, f.reason FROM
+  (SELECT id, CAST(generate_subscripts(failures, 1) - 1 AS INT) AS position, unnest(failures) AS f FROM d)"""
+
+RESTORED_IDS = f"""
+WITH fits AS (
+  SELECT CASE WHEN date_utc IS NULL THEN NULL ELSE {_ts('date_utc')} END AS d, substr(nullif(coalesce(name, {_S}), ''), 1, 255) AS n,
+    success AS s, nullif(coalesce(links.webcast, {_S}), '') AS w, id, min(fetched_at) AS first_seen
+  FROM launch_docs WHERE date_utc IS NULL OR {_valid('date_utc')} GROUP BY ALL)
+SELECT r.*, id, first_seen FROM (SELECT DISTINCT {_FLIGHT_COLS} FROM flight_log) r LEFT JOIN fits
+  ON flight_date IS NOT DISTINCT FROM d AND ship_name IS NOT DISTINCT FROM n
+  AND flight_success_rate IS NOT DISTINCT FROM s AND link_to_youtube IS NOT DISTINCT FROM w"""
+
+REPAIRED_LINES = f"""
+WITH source AS (
+  SELECT links.webcast AS link, first(date_utc) AS date_utc, first(success) AS success FROM ({_CURRENT})
+  WHERE links.webcast <> {_S} GROUP BY 1 HAVING count(*) = 1),
+filled AS (
+  SELECT l.*, CASE WHEN NOT {_valid('l.flight_date')} AND {_valid('s.date_utc')} THEN s.date_utc END AS d,
+    CASE WHEN coalesce(l.flight_success_rate NOT IN ('true', 'false'), true) THEN CAST(s.success AS VARCHAR) END AS o
+  FROM flight_text l JOIN source s ON l.link_to_youtube = s.link)
+SELECT coalesce(d, flight_date) AS flight_date, ship_name, coalesce(o, flight_success_rate) AS flight_success_rate, link_to_youtube,
+  list_filter([CASE WHEN d IS NOT NULL THEN 'date' END, CASE WHEN o IS NOT NULL THEN 'outcome' END], lambda x: x IS NOT NULL) AS repaired
+FROM filled WHERE d IS NOT NULL OR o IS NOT NULL"""
+
+VIDEO_ALERTS = f"""
+WITH seen AS (SELECT id, min(fetched_at) AS first, min(fetched_at) FILTER (links.webcast IS NOT NULL) AS video_at FROM launch_docs GROUP BY 1),
+videos AS (
+  SELECT DISTINCT id, video_at, d.links.webcast AS webcast, CAST(substr(date_utc, 1, 4) AS INT) AS y, CAST(substr(date_utc, 6, 2) AS INT) AS m
+  FROM seen JOIN launch_docs d USING (id) WHERE video_at > first AND fetched_at = video_at AND {_valid('date_utc')})
+SELECT chat_id, id, video_at, webcast, max(requested_at) AS asked_at FROM ({_VALID_REQUESTS}) r
+JOIN videos ON year = y AND (month IS NULL OR month = m) AND requested_at < video_at GROUP BY ALL"""

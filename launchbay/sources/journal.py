@@ -70,3 +70,9 @@ def is_rerun(spark: SparkSession, folder: str, batch: str) -> bool:
             close(spark, path, DONE)
             return True
     return False
+
+
+def keep_rescued(spark: SparkSession, folder: str, target: str) -> None:
+    """Copy the journals that still answer for a rerun to the table's new folder."""
+    for path in files.list_files(spark, folder, RESCUED):
+        files.write_text(spark, f"{target}/{path.rsplit('/', 1)[-1]}", files.read_text(spark, path))
