@@ -9,7 +9,7 @@ from launchbay.config import CURRENT_TABLE, FLIGHTS_NAMESPACE
 from launchbay.operators.snapshots import latest_per_id, merge_snapshot, snapshot_changes, split_documents
 from launchbay.operators.transform import validate_docs
 from launchbay.schemas import CURRENT_DDL
-from launchbay.session import read_table
+from launchbay.session import read_table, run_dir
 from launchbay.sources import tables
 from launchbay.sources.versions import publish_together, version_rows
 
@@ -35,13 +35,15 @@ def launch_history_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_changes(read_table(spark, base_dir, "launch_docs"))
 
 
-def relational_launch_tables(spark: SparkSession, base_dir: str, namespace: str = FLIGHTS_NAMESPACE) -> DataFrame:
+def relational_launch_tables(spark: SparkSession, base_dir: str, namespace: str = FLIGHTS_NAMESPACE,
+                             location: str | None = None) -> DataFrame:
     """Split the current launch documents into the tables launches, payloads, crew and failures, replaced together.
 
-    Returns the rows of the last three in one form, read back from the tables.
+    The first run stores them under ``location``, by default a new folder in
+    the shared work area.  Returns the rows of the last three in one form, read back from the tables.
     """
     newest = split_documents(latest_per_id(read_table(spark, base_dir, "launch_docs")))
-    version = publish_together(newest, namespace, "launch_tables")
+    version = publish_together(newest, namespace, "launch_tables", location or run_dir(spark, "launch_tables"))
     parts = {name: version_rows(spark, namespace, name, version) for name in ("payloads", "crew", "failures")}
     none = {"member": "string", "time": "int", "altitude": "int", "reason": "string"}
     rows = [part.select("id", F.lit(relation).alias("relation"), "position",

@@ -15,14 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def publish_together(tables: dict[str, DataFrame], namespace: str, group: str) -> str:
-    """Make ``tables`` the newest version of the views ``<namespace>.<name>``; returns the version."""
+def publish_together(tables: dict[str, DataFrame], namespace: str, group: str, location: str) -> str:
+    """Make ``tables`` the newest version of the views ``<namespace>.<name>``; returns the version.
+
+    The first run creates what is stored, under ``location``.
+    """
     spark = next(iter(tables.values())).sparkSession
     version, published = uuid.uuid4().hex, f"{namespace}.{group}_versions"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {published} (version STRING, published_at TIMESTAMP) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {published} (version STRING, published_at TIMESTAMP) USING parquet LOCATION '{location}/{group}'")
     for name, rows in tables.items():
         stored = f"{namespace}.{name}_stored"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({rows.schema.toDDL()}, version STRING) USING parquet "
+                  f"PARTITIONED BY (version) LOCATION '{location}/{name}'")
         rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").saveAsTable(stored)
         spark.sql(f"CREATE VIEW IF NOT EXISTS {namespace}.{name} AS SELECT {', '.join(f'`{c}`' for c in rows.columns)} FROM {stored} "
                   f"WHERE version = (SELECT max_by(version, published_at) FROM {published})")

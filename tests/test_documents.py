@@ -19,18 +19,18 @@ def test_matches_sql(spark, data_root, folder, job, sql):
     assert bag(job(spark, f"{data_root}/{folder}").collect()) == bag(duck(f"{data_root}/{folder}", sql))
 
 
-def test_tables_change_together(spark):
+def test_tables_change_together(spark, scratch):
     def state():
         return sorted(r.x for r in spark.table("together.a").collect()), sorted(r.y for r in spark.table("together.b").collect())
 
     first = {"a": spark.range(2).toDF("x"), "b": spark.range(3).toDF("y")}
-    versions.publish_together(first, "together", "pair")
+    versions.publish_together(first, "together", "pair", scratch)
     assert state() == ([0, 1], [0, 1, 2])
     broken = {"a": spark.range(9).toDF("x"), "b": spark.range(3).select(F.raise_error(F.lit("made up for the test")).cast("bigint").alias("y"))}
     with pytest.raises(Exception, match="made up for the test"):
-        versions.publish_together(broken, "together", "pair")
+        versions.publish_together(broken, "together", "pair", scratch)
     assert state() == ([0, 1], [0, 1, 2])
-    versions.publish_together({"a": spark.range(1).toDF("x"), "b": spark.range(0).toDF("y")}, "together", "pair")
+    versions.publish_together({"a": spark.range(1).toDF("x"), "b": spark.range(0).toDF("y")}, "together", "pair", scratch)
     assert state() == ([0], [])
 
 

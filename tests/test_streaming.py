@@ -1,5 +1,8 @@
 """Streaming jobs fed in parts, with a restart after each part, against the batch results."""
 
+import datetime as dt
+import json
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from launchbay.operators.transform import to_typed
 from launchbay.schemas import CHAT_MESSAGE, FLIGHTS_DDL
 from launchbay.session import read_table
 from launchbay.sources import files, tables
-from launchbay.streaming import batches, dialog
+from launchbay.streaming import batches, dashboard, dialog
 from launchbay.streaming.dedupe import dedupe_updates
 from launchbay.streaming.runner import run_available
 from tests.conftest import bag
@@ -90,6 +93,27 @@ def test_dedupe_stream_keeps_late_and_drops_copies(spark, small, scratch):
     assert bag(got.collect()) == bag(batch_dedupe(msgs).collect())
 
 
+def test_live_counts_follow_corrections(spark, scratch):
+    """Responses made up for the test: a launch slips, another gets its outcome, and old news arrives late."""
+    schema = "response_id bigint, endpoint_id bigint, requested_at timestamp_ntz, status int, error string, body string"
+
+    def response(i, day, *launches):
+        return i, 1, dt.datetime(2024, 1, day), 200, None, json.dumps([dict(zip(("id", "date_utc", "success"), x, strict=True)) for x in launches])
+
+    parts = [[response(1, 5, ("a", "2024-01-01", None), ("b", "2023-01-01", True), (None, "2023-01-01", True))],
+             [response(2, 9, ("a", "2025-02-01T00:00:00Z", None), ("c", "TBD", None)), response(3, 2, ("b", "2020-01-01", False))],
+             [response(4, 10, ("a", "2024-12-31", False), ("a", "2024-12-31", True)), response(1, 5, ("a", "2024-01-01", None))]]
+    want = [{(2024, "unknown", 1), (2023, "success", 1)}, {(2025, "unknown", 1), (2023, "success", 1), (None, "unknown", 1)},
+            {(2024, "success", 1), (2023, "success", 1), (None, "unknown", 1)}]
+    endpoints = spark.createDataFrame([(1, True)], "endpoint_id bigint, active boolean")
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/source")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/source")
+    for part, counts in zip(parts, want, strict=True):
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{scratch}/source")
+        dashboard.keep_counts(stream, endpoints, scratch, f"{scratch}/checkpoint")
+        assert {tuple(r) for r in dashboard.current_counts(spark, scratch).collect()} == counts
+
+
 def test_load_lines_stream(spark, small, scratch, monkeypatch):
     tables.use_location(spark, FLIGHTS_TABLE, FLIGHTS_DDL, f"{scratch}/flights")
     lines = read_table(spark, small, "flight_text")
