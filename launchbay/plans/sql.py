@@ -270,3 +270,15 @@ videos AS (
   FROM seen JOIN launch_docs d USING (id) WHERE video_at > first AND fetched_at = video_at AND {_valid('date_utc')})
 SELECT chat_id, id, video_at, webcast, max(requested_at) AS asked_at FROM ({_VALID_REQUESTS}) r
 JOIN videos ON year = y AND (month IS NULL OR month = m) AND requested_at < video_at GROUP BY ALL"""
+
+_WORDS = r"regexp_extract_all(lower({}), '[\p{{L}}\p{{M}}\p{{Nd}}]+')"
+
+FOUND_LAUNCHES = f"""
+WITH l AS (SELECT id, list_concat(coalesce({_WORDS.format('name')}, []), coalesce({_WORDS.format('details')}, [])) AS w FROM ({_CURRENT})),
+size AS (SELECT count(*) AS total, avg(len(w)) AS mean FROM l),
+f AS (SELECT id, word, len, count(*) AS f FROM (SELECT id, len(w) AS len, unnest(w) AS word FROM l) GROUP BY ALL),
+n AS (SELECT word, count(*) AS n FROM f GROUP BY 1),
+q AS (SELECT text, unnest(list_distinct({_WORDS.format('text')})) AS word FROM (SELECT DISTINCT text FROM chat_messages WHERE text IS NOT NULL)),
+s AS (SELECT text, id, round(sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * len / mean))), 6) AS score
+  FROM q JOIN f USING (word) JOIN n USING (word), size GROUP BY ALL)
+SELECT text, CAST(row_number() OVER (PARTITION BY text ORDER BY score DESC, id) AS INT) AS rank, id, score FROM s QUALIFY rank <= 10"""
