@@ -282,3 +282,12 @@ q AS (SELECT text, unnest(list_distinct({_WORDS.format('text')})) AS word FROM (
 s AS (SELECT text, id, round(sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * len / mean))), 6) AS score
   FROM q JOIN f USING (word) JOIN n USING (word), size GROUP BY ALL)
 SELECT text, CAST(row_number() OVER (PARTITION BY text ORDER BY score DESC, id) AS INT) AS rank, id, score FROM s QUALIFY rank <= 10"""
+
+NEXT_LAUNCHES = f"""
+WITH v AS (
+  SELECT id, fetched_at, name, CASE WHEN {_valid('date_utc')} THEN {_ts('date_utc')} END AS d,
+    lead(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at) AS until
+  FROM (SELECT * FROM launch_docs QUALIFY row_number() OVER (PARTITION BY id, fetched_at) = 1))
+SELECT request_id, id AS launch_id, d AS launch_date, name FROM period_requests r
+LEFT JOIN v ON fetched_at <= requested_at AND (until IS NULL OR requested_at < until) AND d > requested_at
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY d, id) = 1"""

@@ -14,7 +14,8 @@ from tests.conftest import bag, duck
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", [
     (documents.relational_launch_tables, S.LAUNCH_RELATIONS), (loading.restore_launch_ids, S.RESTORED_IDS),
-    (publishing.repair_published_csv, S.REPAIRED_LINES), (lookups.new_video_alerts, S.VIDEO_ALERTS), (chat.search_launches, S.FOUND_LAUNCHES)])
+    (publishing.repair_published_csv, S.REPAIRED_LINES), (lookups.new_video_alerts, S.VIDEO_ALERTS), (chat.search_launches, S.FOUND_LAUNCHES),
+    (lookups.next_launch_when_asked, S.NEXT_LAUNCHES)])
 def test_matches_sql(spark, data_root, folder, job, sql):
     assert bag(job(spark, f"{data_root}/{folder}").collect()) == bag(duck(f"{data_root}/{folder}", sql))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from launchbay.plans import ingest
-from launchbay.sources import http, jdbc, responses
+from launchbay.sources import csv, http, jdbc, responses, tables
 
 
 def answer(url: str, timeout: float) -> tuple[int, bytes]:
@@ -99,3 +100,23 @@ def test_responses_are_handed_on_by_size():
         sizes.append(len(rows))
         assert len(asked) == sum(sizes)  # nothing is fetched ahead
     assert sizes == [3, 3]
+
+
+def test_whole_run_publishes_and_loads_every_record(spark, scratch):
+    # responses made up for the test
+    body = ('[{"id": "a", "name": "One", "date_utc": "2020-01-02T03:04:05Z", "success": true, "links": {"webcast": "u"}}, '
+            '{"id": "b", "name": null, "date_utc": "TBD"}, {"id": "c", "success": "yes"}]')
+    for name, rows, schema in (
+            ("api_endpoints", [(1, True), (2, False)], "endpoint_id bigint, active boolean"),
+            ("api_responses", [(1, 1, 200, None, body), (2, 1, 500, None, body), (3, 2, 200, None, body)],
+             "response_id bigint, endpoint_id bigint, status int, error string, body string")):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    table, quarantine = "whole_run.flights", "whole_run.rejected"
+    tables.ensure_table(spark, table, location=f"{scratch}/table")
+    none = "No information available"
+    want = {(dt.datetime(2020, 1, 2, 3, 4, 5), "One", True, "u"), (None, none, None, none)}
+    for runs in (1, 2):
+        added = ingest.etl_end_to_end(spark, scratch, f"{scratch}/out{runs}", table, quarantine)
+        assert {tuple(r) for r in added.collect()} == want
+        assert spark.table(table).count() == 2 * runs and {r.flight_date for r in spark.table(quarantine).collect()} == {"TBD"}
+        assert {r.ship_name: r.flight_date for r in csv.read_csv(spark, f"{scratch}/out{runs}/launches.csv").collect()}["One"] == "2020-01-02T03:04:05Z"
