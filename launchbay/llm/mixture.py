@@ -20,6 +20,7 @@ FLATTENING = 0.7  # target share is proportional to actual share to this power
 BUDGET = 0.5  # share of all tokens to draw
 TOLERANCE = 1e-3
 MOST_ROUNDS = 100
+FEW_CELLS = 100_000
 
 
 def text_topic(text: Column) -> Column:
@@ -102,9 +103,12 @@ def sample_mixture(documents: DataFrame, power: float = FLATTENING, budget: floa
     shared_dir(documents.sparkSession)
     cells = keyed.groupBy(*keys).agg(F.sum(text_tokens(F.col("text"))).alias("tokens")).checkpoint()
     weighted = calibrate(rake(cells, {k: flattened_shares(cells, k, power) for k in keys}), budget)
+    weights = weighted.select(*keys, F.col("probability").alias("_probability"))
+    if weights.count() <= FEW_CELLS:  # then the documents needn't be shuffled
+        weights = F.broadcast(weights)
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(2.0**53)
     return (
-        keyed.join(weighted.select(*keys, F.col("probability").alias("_probability")), list(keys))
+        keyed.join(weights, list(keys))
         .where((chance < F.col("_probability")) & (F.length("text") > 0))
         .select(*(c for c in documents.columns if c != "probability"), F.col("_probability").alias("probability"))
     )

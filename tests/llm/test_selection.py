@@ -105,3 +105,20 @@ def test_pipeline_keeps_columns(spark, small):
         kept = stage(spark, docs, small)
         assert kept.columns == docs.columns
     assert 0 < corpus_pipeline.run(spark, small).count() < docs.count()
+
+
+def test_stages_with_odd_rows(spark, documents, prose, tmp_path):
+    """Null, empty, equal and repeated documents pass every stage, and each stage does its work on them."""
+    item = prose(900, 30)
+    spark.createDataFrame([(1, item), (2, None)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [prose(i, 60) for i in range(30)] + [None, "", prose(0, 60), f"{prose(50, 40)} {item}"]
+    docs = documents(texts, ["en"] * 30 + [None, "en", None, "en"])
+    docs = docs.union(docs.where("doc_id = 5"))
+    kept = {name: stage(spark, docs, str(tmp_path)) for name, stage in corpus_pipeline.STAGES}
+    ids = {name: sorted(r.doc_id for r in rows.collect()) for name, rows in kept.items()}
+    assert len(ids["lines"]) == 35 and ids["near duplicates"] == sorted([*range(32), 33, 5])
+    assert ids["decontamination"] == sorted([*range(33), 5]) and set(ids["mixture"]) <= set(range(34)) - {30, 31}
+    lines = {r.doc_id: r.text for r in kept["lines"].where("doc_id <> 5").collect()}
+    assert lines[0] == texts[0] and lines[32] == "" and lines[30] is None
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0, name
