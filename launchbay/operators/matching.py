@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchbay.config import NAME_MAX_CHARS, SENTINEL, TEXT_COLUMNS
+from launchbay.config import MONTH_MAX, MONTH_MIN, NAME_MAX_CHARS, SENTINEL, TEXT_COLUMNS
 from launchbay.functions.dates import date_text_parts, is_valid_date_text, parse_date_text
 from launchbay.operators.lookup import WHOLE_YEAR, valid_requests
 from launchbay.operators.snapshots import latest_per_id
@@ -65,7 +65,11 @@ def video_alerts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     date = date_text_parts(F.col("video.date_utc"))
     videos = firsts.where("video.webcast IS NOT NULL AND video.fetched_at > first").select(
         "id", F.col("video.fetched_at").alias("video_at"), "video.webcast", date["year"].alias("year"),
-        F.explode(F.array(date["month"], F.lit(WHOLE_YEAR))).alias("month_key")).where("year IS NOT NULL")
-    asked = valid_requests(requests).select("chat_id", "year", "month_key", "requested_at").distinct()
-    return asked.join(videos, ["year", "month_key"]).where("requested_at < video_at").groupBy("chat_id", "id").agg(
-        F.first("video_at").alias("video_at"), F.first("webcast").alias("webcast"), F.max("requested_at").alias("asked_at"))
+        date["month"].alias("month")).where("year IS NOT NULL")
+    months = F.when(F.col("month_key") == WHOLE_YEAR, F.sequence(F.lit(MONTH_MIN), F.lit(MONTH_MAX))).otherwise(F.array("month_key"))
+    asked = valid_requests(requests).select("chat_id", "year", F.explode(months).alias("month"), F.col("requested_at").alias("asked_at")).distinct()
+    # a lookup is the latest one until the chat's next lookup of that month, so a chat and a launch meet once
+    following = F.lead("asked_at").over(Window.partitionBy("chat_id", "year", "month").orderBy("asked_at"))
+    latest = asked.withColumn("_until", following).join(videos, ["year", "month"]).where(
+        (F.col("asked_at") < F.col("video_at")) & (F.col("_until").isNull() | (F.col("video_at") <= F.col("_until"))))
+    return latest.select("chat_id", "id", "video_at", "webcast", "asked_at")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from launchbay.operators.matching import video_alerts
 from launchbay.plans import chat, documents, loading, lookups, publishing
 from launchbay.plans import sql as S
 from launchbay.sources import csv, versions
@@ -40,3 +41,16 @@ def test_repair_publishes_every_line(spark, small, scratch):
     lines = spark.read.parquet(f"{small}/flight_text.parquet")
     published = csv.read_csv(spark, f"{scratch}/launches")
     assert published.count() == lines.count() and 0 < changed.count() < lines.count()
+
+
+def test_repeated_lookups_give_one_video_alert(spark):
+    # lookups and launches made up for the test
+    requests = spark.sql("""SELECT chat_id, 2020 AS year, month, timestamp_ntz(asked) AS requested_at FROM VALUES
+        (1, 3, '2020-01-01'), (1, 3, '2020-01-05'), (1, NULL, '2020-01-07'), (1, NULL, '2020-01-07'), (1, 3, '2020-01-10'),
+        (2, 4, '2020-01-01'), (3, NULL, '2020-01-10') AS t(chat_id, month, asked)""")
+    docs = spark.sql("""SELECT 'a' AS id, timestamp_ntz(seen) AS fetched_at, '2020-03-01' AS date_utc, named_struct('webcast', video) AS links
+        FROM VALUES ('2019-12-01', NULL), ('2020-01-10', 'v') AS t(seen, video)""")
+    alerts = video_alerts(requests, docs)
+    assert [(r.chat_id, r.id, r.webcast, r.asked_at.day) for r in alerts.collect()] == [(1, "a", "v", 7)]
+    # a chat's lookups are thinned before they meet the launches, not after
+    assert "Aggregate" not in alerts._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
