@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pyarrow as pa
+
 from launchbay.plans import ingest
-from launchbay.sources import csv, http, jdbc, responses, tables
+from launchbay.sources import csv, http, jdbc, json_text, responses, tables
 
 
 def answer(url: str, timeout: float) -> tuple[int, bytes]:
@@ -120,3 +122,9 @@ def test_whole_run_publishes_and_loads_every_record(spark, scratch):
         assert {tuple(r) for r in added.collect()} == want
         assert spark.table(table).count() == 2 * runs and {r.flight_date for r in spark.table(quarantine).collect()} == {"TBD"}
         assert {r.ship_name: r.flight_date for r in csv.read_csv(spark, f"{scratch}/out{runs}/launches.csv").collect()}["One"] == "2020-01-02T03:04:05Z"
+
+
+def test_long_bodies_are_cut_into_slices():
+    batch = pa.RecordBatch.from_pydict({"n": list(range(6)), "body": ["ab", None, "abcd", "a" * 50, "", "abc"]})
+    parts = list(json_text.slices(batch, "body", 6))
+    assert [p.column(0).to_pylist() for p in parts] == [[0, 1, 2], [3], [4, 5]]
