@@ -75,6 +75,15 @@ def test_middle_members_of_a_band_are_compared(spark):
     assert [tuple(r) for r in links.collect()] == [(2, 3)]
 
 
+def test_no_member_of_a_large_band_is_missed(spark):
+    # ids 0 to 19 are one group; only its member 7 is like an id outside of it
+    bands = spark.createDataFrame([(i, 1) for i in range(40)], "id bigint, key bigint")
+    similar = "(a = 0 and b < 20) or (a = 7 and b = 30)"
+    links = near_duplicates.linked_pairs(bands, lambda pairs: pairs.where(similar))
+    groups = {r.node: r.group for r in connected_groups(links).collect()}
+    assert groups == {i: 0 for i in (*range(1, 20), 30)}
+
+
 def test_lines(documents, prose):
     long, other = prose(1, 40), prose(2, 8)
     typo = long.replace(long.split()[7], long.split()[7] + "x", 1)
@@ -105,6 +114,15 @@ def test_lines_with_one_changed_word_are_found(documents, prose):
     assert [r.doc_id for r in dropped] == [1] and len(dropped[0].dropped) == len(originals)
 
 
+def test_similar_lines_within_a_crowd_that_shares_words(documents, prose):
+    shared = prose(1, 20)
+    own = [prose(seed, 20).split() for seed in range(10, 70)]
+    changed = [" ".join(["changed", *words[1:9], "twice", *words[10:]]) for words in own]
+    table = documents(["\n".join(f"{shared} {' '.join(words)}" for words in own), "\n".join(f"{shared} {line}" for line in changed)])
+    dropped = lines.repeated_lines(table).collect()
+    assert [r.doc_id for r in dropped] == [1] and sorted(dropped[0].dropped) == list(range(len(own)))
+
+
 def test_groups(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100 + i, 200) for i in range(30)] + [(7, 7)]
     got = {r.node: r.group for r in connected_groups(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
