@@ -45,10 +45,10 @@ def test_repair_publishes_every_line(spark, small, scratch):
 
 def test_repeated_lookups_give_one_video_alert(spark):
     # lookups and launches made up for the test
-    requests = spark.sql("""SELECT chat_id, 2020 AS year, month, timestamp_ntz(asked) AS requested_at FROM VALUES
+    requests = spark.sql("""SELECT chat_id, 2020 AS year, month, CAST(asked AS timestamp_ntz) AS requested_at FROM VALUES
         (1, 3, '2020-01-01'), (1, 3, '2020-01-05'), (1, NULL, '2020-01-07'), (1, NULL, '2020-01-07'), (1, 3, '2020-01-10'),
         (2, 4, '2020-01-01'), (3, NULL, '2020-01-10') AS t(chat_id, month, asked)""")
-    docs = spark.sql("""SELECT 'a' AS id, timestamp_ntz(seen) AS fetched_at, '2020-03-01' AS date_utc, named_struct('webcast', video) AS links
+    docs = spark.sql("""SELECT 'a' AS id, CAST(seen AS timestamp_ntz) AS fetched_at, '2020-03-01' AS date_utc, named_struct('webcast', video) AS links
         FROM VALUES ('2019-12-01', NULL), ('2020-01-10', 'v') AS t(seen, video)""")
     alerts = video_alerts(requests, docs)
     assert [(r.chat_id, r.id, r.webcast, r.asked_at.day) for r in alerts.collect()] == [(1, "a", "v", 7)]
