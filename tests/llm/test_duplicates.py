@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from launchbay.llm import fingerprints, lines, near_duplicates, repeated_passages
@@ -114,6 +115,26 @@ def test_lines_with_one_changed_word_are_found(documents, prose):
     assert [r.doc_id for r in dropped] == [1] and len(dropped[0].dropped) == len(originals)
 
 
+def test_few_keys_find_lines_with_every_fifth_word_changed(spark):
+    # made-up lines of 60 words, each word one character; every second word is common
+    rng = np.random.default_rng(1)
+    words = rng.integers(0x3400, 0xD000, (400, 60))
+    words[:, ::2] = rng.integers(0x3400, 0x3410, (400, 30))
+    changed = words.copy()
+    changed[:, 2::5] = rng.integers(0x3400, 0xD000, (400, 12))
+    counts = np.bincount(words.ravel(), minlength=1 << 16)
+    rows = spark.createDataFrame([("".join(map(chr, a)), "".join(map(chr, b))) for a, b in zip(words, changed, strict=True)], "a string, b string")
+    keys = rows.select(*(lines.first_runs(F.col(c), counts).alias(c) for c in "ab")).collect()
+    assert max(len(k) for r in keys for k in r) <= 8
+    assert sum(bool(set(r.a) & set(r.b)) for r in keys) >= 392
+
+
+def test_lines_are_dropped_whatever_the_ids_are(spark):
+    rows = [(1, "one\ntwo"), (None, "one\nthree"), (2, "two\nfour"), (2, "two\nfour"), (3, None)]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert got.count() == len(rows) and got.where("doc_id = 1 and text = 'one\ntwo' or doc_id = 3 and text is null").count() == 2
+
+
 def test_similar_lines_within_a_crowd_that_shares_words(documents, prose):
     shared = prose(1, 20)
     own = [prose(seed, 20).split() for seed in range(10, 70)]
