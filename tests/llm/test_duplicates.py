@@ -131,8 +131,9 @@ def test_few_keys_find_lines_with_every_fifth_word_changed(spark):
 
 def test_lines_are_dropped_whatever_the_ids_are(spark):
     rows = [(1, "one\ntwo"), (None, "one\nthree"), (2, "two\nfour"), (2, "two\nfour"), (3, None)]
-    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
-    assert got.count() == len(rows) and got.where("doc_id = 1 and text = 'one\ntwo' or doc_id = 3 and text is null").count() == 2
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()
+    # a null id comes before all others
+    assert [tuple(r) for r in got] == [(None, "one\nthree"), (1, "two"), (2, "four"), (2, "four"), (3, None)]
 
 
 def test_similar_lines_within_a_crowd_that_shares_words(documents, prose):
