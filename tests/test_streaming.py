@@ -85,6 +85,21 @@ def test_dialog_stream_equals_replay(spark, small, scratch, monkeypatch):
     assert bag(states.where(F.col("batch_id") == last).drop("batch_id").collect()) == bag(replay.open_chats(replies).collect())
 
 
+def test_batch_without_new_messages_runs_no_replay(spark, scratch, monkeypatch):
+    """Messages made up for the test; the second delivery has nothing but a copy of the first."""
+    schema = "update_id bigint, chat_id bigint, msg_id bigint, text string"
+    lines = spark.createDataFrame([("2015-03-01", "A", "True", None)], "flight_date string, ship_name string, flight_success_rate string, link_to_youtube string")
+    replayed, run = [], replay.replay_dialog
+    monkeypatch.setattr(replay, "replay_dialog", lambda *args, **named: replayed.append(1) or run(*args, **named))
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/source")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/source")
+    for message in ((1, 7, 1, "/start"), (1, 7, 1, "/start"), (2, 7, 2, "2015")):
+        spark.createDataFrame([message], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        dialog.run_dialog(stream, lines, f"{scratch}/out", f"{scratch}/checkpoint")
+    got = batches.read_batches(spark, f"{scratch}/out/replies", dialog.REPLIES).select("update_id", "reply").collect()
+    assert sorted(map(tuple, got)) == [(1, "ask_year"), (2, "ask_month")] and len(replayed) == 2
+
+
 def test_dedupe_stream_keeps_late_and_drops_copies(spark, small, scratch):
     msgs = read_table(spark, small, "chat_messages").select(*CHAT_MESSAGE.fieldNames())
     times = sorted(r[0] for r in msgs.select("received_at").distinct().collect())
