@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from launchbay.plans import ingest
 from launchbay.sources import csv, http, jdbc, json_text, responses, tables
@@ -53,6 +55,16 @@ def test_json_lands_as_fetched(spark):
     assert responses.record_fields(responses.raw_records(seen)).where("name = 'y'").count() == 1
 
 
+def test_bodies_of_one_file_are_parsed_by_many_tasks(spark, scratch):
+    fetched = spark.range(200).selectExpr("id AS response_id", "1L AS endpoint_id", "200 AS status", "string(null) AS error", "'[{}]' AS body")
+    fetched.coalesce(1).write.parquet(f"{scratch}/fetched")
+    stored = spark.read.parquet(f"{scratch}/fetched")
+    records = responses.raw_records(responses.classify(stored)).withColumn("task", F.spark_partition_id()).collect()
+    shares = Counter(r.task for r in records)
+    assert stored.rdd.getNumPartitions() == 1 and len(shares) >= 4 and max(shares.values()) < 50
+    assert sorted(r.response_id for r in records) == list(range(200))
+
+
 def test_very_long_text_is_accepted(spark):
     long = "x" * 21_000_000
     outcomes, records, seen = landed(spark, ['[{"name": "n", "details": "' + long + '"}]'])
