@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from launchbay.schemas import FLIGHT_TEXT
@@ -32,7 +33,6 @@ READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
@@ -46,12 +46,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def has_long_records(spark: SparkSession, path: str) -> bool:
+    """Whether a record may go over several lines: some line then has an odd number of quotes, or only white space."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    part = (quotes % 2 == 1) | ~F.col("value").rlike(r"[^\x00-\x20]")
+    return bool(spark.read.text(path).agg(F.bool_or(part)).first()[0])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = FLIGHT_TEXT) -> DataFrame:
     """Read CSV written by ``write_csv``.  A missing path fails.
 
     With ``schema=None`` the types are inferred (an extra pass over the data).
+    Many tasks share a file where every record is one line; a file with line
+    breaks inside of fields can't be split.
     """
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", has_long_records(spark, path))
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
